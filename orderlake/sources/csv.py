@@ -20,6 +20,11 @@ NULL_TOKENS = (
 )
 
 
+# The parser hands an unquoted empty field over as this marker and a quoted
+# empty field ("") as the empty string, so the two stay apart.
+_UNQUOTED_EMPTY = "\u0000<unquoted-empty>\u0000"
+
+
 def _strict_cast(c: Column, name: str, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.StringType):
         return c
@@ -42,7 +47,8 @@ def read_csv(
 
     Fields are read as text with RFC 4180 quoting (doubled quotes inside
     quotes, commas, CR and LF kept) and a leading byte-order mark dropped.
-    ``null_tokens`` (default: only the empty, unquoted field) become null and
+    An unquoted empty field is null and a quoted one (``""``) the empty
+    string.  ``null_tokens`` (default: none beyond that) become null and
     then each column is cast to its declared type; a value that does not
     cast fails the job.  ``mode='FAILFAST'`` rejects malformed rows; pass
     ``'PERMISSIVE'`` to pad short rows with nulls.  ``multi_line=False`` makes
@@ -61,7 +67,7 @@ def read_csv(
         .option("encoding", encoding)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", "")
+        .option("nullValue", _UNQUOTED_EMPTY)
         .option("emptyValue", "")
         .csv(path)
     )
