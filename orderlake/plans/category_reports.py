@@ -9,6 +9,7 @@ from pyspark.sql.window import Window
 
 from orderlake.functions.dates import week_start
 from orderlake.operators.joins import lookup_join
+from orderlake.operators.sketches import kmv_distinct
 from orderlake.operators.topk import top_k_per_group
 from orderlake.plans.sales import (
     CATEGORIES_CTE,
@@ -16,6 +17,7 @@ from orderlake.plans.sales import (
     LOST_STATUSES,
     SALES_LINES_CTE,
     current_status,
+    order_buyers,
     product_categories,
     sales_lines,
     table,
@@ -227,21 +229,16 @@ SELECT a.*, f.avg_freight FROM a LEFT JOIN f
   ON f.english_category_name IS NOT DISTINCT FROM a.english_category_name"""
 
 
-def approx_distinct_buyers_per_category(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct buyers per English category with a HyperLogLog++ sketch.
+def approx_distinct_buyers_per_category(spark: SparkSession, folder: str, k: int = 4096) -> DataFrame:
+    """Estimated distinct buyers per English category with a k-minimum-values sketch.
 
-    The sketch merges map-side, so each task ships one small register set per
-    category however many lines it holds.
+    Exact for categories with fewer than ``k`` buyers; above that the relative
+    standard error is about ``1 / sqrt(k)`` (1.6% at the default).  Each task
+    ships at most ``k`` buyer hashes per category, whatever its line count.
     """
-    from orderlake.plans.sales import order_buyers
-
     buyers = order_buyers(table(spark, folder, "shop_orders"), table(spark, folder, "customers"))
-    return (
-        categorized_lines(spark, folder)
-        .join(buyers, "order_id")
-        .groupBy("english_category_name")
-        .agg(F.approx_count_distinct("customer_unique_id", rsd).cast("double").alias("approx_buyers"))
-    )
+    with_buyer = categorized_lines(spark, folder).select("order_id", "english_category_name").join(buyers, "order_id")
+    return kmv_distinct(with_buyer, "english_category_name", "customer_unique_id", "approx_buyers", k)
 
 
 def approx_price_quantiles_per_category(
