@@ -23,7 +23,7 @@ from orderlake.operators.columns import (
     title_case_columns,
     to_timestamps,
 )
-from orderlake.operators.joins import chain_join, lookup_join
+from orderlake.operators.joins import bounded_broadcast, chain_join, lookup_join
 
 S, L, D = T.StringType(), T.LongType(), T.DoubleType()
 
@@ -179,9 +179,18 @@ def stage_aggregates(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return out
 
 
+# The category translation is a fixed list; this bound is checked before it is broadcast.
+MAX_TRANSLATION_ROWS = 100_000
+
+
 def translate_categories(products: DataFrame, translation: DataFrame) -> DataFrame:
-    """Every product with its original and English category; untranslated ones keep a null."""
-    joined = lookup_join(products, translation, "product_category_name", "left")
+    """Every product with its original and English category; untranslated ones keep a null.
+
+    The translation is broadcast once its size is checked: joining by shuffle
+    would hash the products onto a few dozen category keys, one task each.
+    """
+    small = bounded_broadcast(translation, MAX_TRANSLATION_ROWS)
+    joined = lookup_join(products, small, "product_category_name", "left")
     named = rename_columns(joined, CATEGORY_RENAMES)
     return select_columns(named, ["product_id", *CATEGORY_RENAMES.values()])
 
