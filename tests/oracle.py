@@ -74,3 +74,18 @@ def assert_same(df, folder: str, sql: str) -> None:
     expected.sort(key=_key)
     for g, e in zip(got, expected):
         assert all(_close(a, b) for a, b in zip(g, e)), f"row differs:\n spark  {g}\n duckdb {e}"
+
+
+def assert_same_rows(got_rows, expected_rows) -> None:
+    """Compare two row lists as multisets, floats with tolerance."""
+    got, expected = list(got_rows), list(expected_rows)
+    assert len(got) == len(expected), f"row counts differ: {len(got)} vs {len(expected)}"
+    got.sort(key=_key)
+    expected.sort(key=_key)
+    for g, e in zip(got, expected):
+        assert all(_close(a, b) for a, b in zip(g, e)), f"row differs:\n got      {g}\n expected {e}"
+
+
+def assert_frames_equal(got_df, expected_df) -> None:
+    assert got_df.columns == expected_df.columns
+    assert_same_rows(rows_of_spark(got_df), rows_of_spark(expected_df))
