@@ -45,3 +45,25 @@ def count_strictly_below(
         value, (F.col("_before") + F.col("_offset")).cast("bigint").alias(out)
     )
     return df.join(ranks, value, "left")
+
+
+def running_max_before(df: DataFrame, order: list[str], value: str, out: str) -> DataFrame:
+    """Add ``out``: the greatest ``value`` among rows that sort strictly before each row.
+
+    Rows are range-partitioned on ``order``; each partition takes its own
+    running maximum, and the maxima of earlier partitions (one row per
+    partition) are broadcast back.  ``order`` must be unique per row.
+    """
+    parted = df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id())
+    within = parted.withColumn(
+        "_before", F.max(value).over(Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
+    )
+    maxima = parted.groupBy("_pid").agg(F.max(value).alias("_pmax"))
+    earlier = maxima.withColumn(
+        "_prev", F.max("_pmax").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))
+    ).select("_pid", "_prev")
+    joined = within.join(F.broadcast(earlier), "_pid")
+    best = F.when(F.col("_before").isNull(), F.col("_prev")).when(F.col("_prev").isNull(), F.col("_before")).otherwise(
+        F.greatest("_before", "_prev")
+    )
+    return joined.withColumn(out, best).drop("_pid", "_before", "_prev")

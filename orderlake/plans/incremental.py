@@ -33,7 +33,7 @@ from orderlake.plans import retail
 
 FACT_TABLES = ("shop_orders", "order_items", "order_payments", "order_reviews")
 DIMENSION_TABLES = ("customers", "sellers", "products", "category_translation")
-LOG_SCHEMA = "batch bigint, attempt string"
+LOG_SCHEMA = "batch bigint, attempt string, committed_at timestamp"
 
 
 def committed(spark: SparkSession, root: str) -> DataFrame:
@@ -42,8 +42,8 @@ def committed(spark: SparkSession, root: str) -> DataFrame:
         log = spark.read.schema(LOG_SCHEMA).parquet(f"{root}/log")
         log.schema  # resolve now
     except Exception:
-        return spark.createDataFrame([], LOG_SCHEMA)
-    return log.groupBy("batch").agg(F.max_by("attempt", F.col("attempt")).alias("attempt"))
+        return spark.createDataFrame([], "batch bigint, attempt string")
+    return log.groupBy("batch").agg(F.max_by("attempt", F.col("committed_at")).alias("attempt"))
 
 
 def last_committed_batch(spark: SparkSession, root: str) -> int | None:
@@ -96,7 +96,8 @@ def apply_batch(
     silver = {n: retail.silver_table(n, retail.bronze_table(n, df)) for n, df in raw.items()}
     gold = retail.stage_gold(silver).withColumn("attempt", F.lit(attempt))
     gold.write.mode("append").partitionBy("english_category_name", "attempt").parquet(f"{root}/gold")
-    spark.createDataFrame([(batch, attempt)], LOG_SCHEMA).write.mode("append").parquet(f"{root}/log")
+    entry = spark.createDataFrame([(batch, attempt)], "batch bigint, attempt string")
+    entry.withColumn("committed_at", F.current_timestamp()).write.mode("append").parquet(f"{root}/log")
     return attempt
 
 
