@@ -67,3 +67,30 @@ def running_max_before(df: DataFrame, order: list[str], value: str, out: str) ->
         F.greatest("_before", "_prev")
     )
     return joined.withColumn(out, best).drop("_pid", "_before", "_prev")
+
+
+def cumulative_counts(df: DataFrame, group: list[str], value: str) -> DataFrame:
+    """Per distinct ``(group, value)``: ``n`` rows in the group, ``below`` rows with a smaller
+    value and ``upto`` rows with a value at most this one.
+
+    The distinct pairs are range-partitioned on ``(group, value)``, so a group
+    with many distinct values spreads over several partitions; running counts
+    are taken per partition and offset by the totals of the group's earlier
+    partitions (at most one row per partition and group).
+    """
+    counts = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_n"))
+    parted = counts.repartitionByRange(*group, value).withColumn("_pid", F.spark_partition_id())
+    w = Window.partitionBy("_pid", *group).orderBy(value)
+    within = parted.withColumn("_before", F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    totals = parted.groupBy("_pid", *group).agg(F.sum("_n").alias("_t"))
+    offsets = totals.select(
+        "_pid", *group,
+        F.coalesce(F.sum("_t").over(Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
+        F.sum("_t").over(Window.partitionBy(*group)).alias("n"),
+    )
+    out = within.join(offsets, ["_pid", *group])
+    return out.select(
+        *group, value, "n",
+        (F.col("_before") + F.col("_off")).alias("below"),
+        (F.col("_before") + F.col("_off") + F.col("_n")).alias("upto"),
+    )

@@ -42,12 +42,43 @@ SELECT g.order_id, o.order_rows, l.line_rows, p.payment_rows, g.gold_rows,
 FROM g JOIN o USING (order_id) JOIN l USING (order_id) JOIN p USING (order_id)"""
 
 
-def gold_overcount_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Sales-table rows and summed price against the true summed price of all order lines."""
-    gold = sales_table(spark, folder).agg(
-        F.count(F.lit(1)).alias("gold_rows"), F.sum("price").alias("gold_price"), F.lit(1).alias("_one")
+def _gold_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order that has rows in the sales table: its order rows, known-product lines
+    (with their summed price) and payments.
+
+    The sales table is an inner join, so an order has ``order_rows x
+    line_rows x payment_rows`` rows there exactly when it has a review and
+    each count is positive; this derives it without building the fan-out.
+    """
+    products = table(spark, folder, "products").select("product_id")
+    lines = (
+        table(spark, folder, "order_items").join(products, "product_id", "left_semi")
+        .where(F.col("order_id").isNotNull())
+        .groupBy("order_id").agg(F.count(F.lit(1)).alias("line_rows"), F.sum("price").alias("line_price"))
+    )
+    reviewed = table(spark, folder, "order_reviews").select("order_id")
+    return (
+        _count_by_order(table(spark, folder, "shop_orders"), "order_rows")
+        .join(lines, "order_id")
+        .join(_count_by_order(table(spark, folder, "order_payments"), "payment_rows"), "order_id")
+        .join(reviewed, "order_id", "left_semi")
     )
-    items = table(spark, folder, "order_items").agg(F.sum("price").alias("item_price"), F.lit(1).alias("_one"))
+
+
+def gold_overcount_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales-table rows and summed price against the true summed price of all order lines.
+
+    Each order's share of the sales table is derived from its counts
+    (``order_rows x payment_rows`` copies of each known-product line), so the
+    audit costs one pass per table, not a pass over the fan-out.
+    """
+    per_order = _gold_orders(spark, folder)
+    copies = F.col("order_rows") * F.col("payment_rows")
+    gold = per_order.agg(
+        F.coalesce(F.sum(copies * F.col("line_rows")), F.lit(0)).cast("bigint").alias("gold_rows"),
+        F.sum(copies * F.col("line_price")).alias("gold_price"),
+    ).withColumn("_one", F.lit(1))
+    items = table(spark, folder, "order_items").agg(F.sum("price").alias("item_price")).withColumn("_one", F.lit(1))
     return gold.join(items, "_one").select(
         "gold_rows", "gold_price", "item_price",
         F.try_divide(F.col("gold_price"), F.col("item_price")).alias("ratio"),
@@ -73,7 +104,7 @@ def orders_missing_from_gold(spark: SparkSession, folder: str) -> DataFrame:
     )
     pays = table(spark, folder, "order_payments").select("order_id").distinct().withColumn("has_payment", F.lit(True))
     revs = table(spark, folder, "order_reviews").select("order_id").distinct().withColumn("has_review", F.lit(True))
-    gold_orders = sales_table(spark, folder).select("order_id").distinct()
+    gold_orders = _gold_orders(spark, folder).select("order_id")
     flagged = (
         status.join(gold_orders, "order_id", "left_anti")
         .join(line_flags, "order_id", "left")

@@ -5,10 +5,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from orderlake.functions.dates import week_start
 from orderlake.operators.joins import lookup_join
+from orderlake.operators.ranking import cumulative_counts
 from orderlake.operators.sketches import kmv_distinct
 from orderlake.operators.topk import top_k_per_group
 from orderlake.plans.sales import (
@@ -265,18 +265,11 @@ def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
     ``q1`` and ``q3`` are exact order statistics (the prices ranked
     ``ceil(n/4)`` and ``ceil(3n/4)``).  Ranks come from counting lines per
-    (category, price) and a running total over each category's distinct
-    prices, so no task ever holds a category's lines, only its distinct prices.
+    (category, price) and running totals over range partitions of those
+    counts, so no task holds a whole category, even one with most lines.
     """
     lines = categorized_lines(spark, folder).where(F.col("english_category_name").isNotNull())
-    per_price = lines.groupBy("english_category_name", "price").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy("english_category_name").orderBy("price")
-    cum = per_price.select(
-        "english_category_name", "price",
-        F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("upto"),
-        (F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, 0)) - F.col("c")).alias("below"),
-        F.sum("c").over(Window.partitionBy("english_category_name")).alias("n"),
-    )
+    cum = cumulative_counts(lines, ["english_category_name"], "price")
 
     def at_rank(q: float, name: str) -> DataFrame:
         k = F.ceil(F.col("n") * F.lit(q))

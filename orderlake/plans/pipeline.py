@@ -229,3 +229,61 @@ def gold_category_read(spark: SparkSession, folder: str, category: str = DEFAULT
 
 GOLD_CATEGORY_READ_SQL = f"""
 SELECT * FROM ({SALES_TABLE}) WHERE english_category_name = 'lamps_kids'"""
+
+
+def _table_report(tables: Mapping[str, DataFrame], value_cols: Mapping[str, str] | None = None) -> DataFrame:
+    parts = []
+    for key, df in tables.items():
+        cols = [F.lit(key).alias("table_name"), F.count(F.lit(1)).alias("rows")]
+        if value_cols is None:
+            cols.append(F.lit(len(df.columns)).cast(T.IntegerType()).alias("columns"))
+        else:
+            cols.append(F.sum(value_cols[key]).cast("double").alias("value_sum"))
+        parts.append(df.agg(*cols))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def catalog_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the eight raw files as a named catalog (``data_<table>``); rows and columns per table."""
+    catalog = load_catalog(
+        spark, folder, [f"{t}.parquet" for t in retail.RAW_TABLES], schemas=retail.RAW_SCHEMAS,
+        prefix="data_", strip=(".parquet", ".csv", "olist_", "_dataset"),
+    )
+    return _table_report(catalog)
+
+
+CATALOG_LOAD_SQL = """
+SELECT 'data_shop_orders' AS table_name, COUNT(*) AS rows, CAST(8 AS INTEGER) AS columns FROM shop_orders
+UNION ALL SELECT 'data_order_items', COUNT(*), 7 FROM order_items
+UNION ALL SELECT 'data_order_payments', COUNT(*), 5 FROM order_payments
+UNION ALL SELECT 'data_order_reviews', COUNT(*), 7 FROM order_reviews
+UNION ALL SELECT 'data_customers', COUNT(*), 5 FROM customers
+UNION ALL SELECT 'data_sellers', COUNT(*), 4 FROM sellers
+UNION ALL SELECT 'data_products', COUNT(*), 9 FROM products
+UNION ALL SELECT 'data_category_translation', COUNT(*), 2 FROM category_translation"""
+
+AGGREGATE_VALUES = {
+    "aggregated_reviews": "review_score",
+    "aggregated_order_payments": "total_payment",
+    "aggregated_order_items": "total_order_value",
+}
+
+
+def stage_aggregates(spark: SparkSession, folder: str) -> DataFrame:
+    """The three per-order roll-ups of the silver tables: rows and summed value of each."""
+    from orderlake.plans.build_steps import silver_catalog
+
+    tables = retail.stage_aggregates(silver_catalog(spark, folder))
+    return _table_report({k: tables[k] for k in AGGREGATE_VALUES}, AGGREGATE_VALUES)
+
+
+STAGE_AGGREGATES_SQL = """
+SELECT 'aggregated_reviews' AS table_name, COUNT(*) AS rows, CAST(SUM(s) AS DOUBLE) AS value_sum
+FROM (SELECT AVG(review_score) AS s FROM order_reviews WHERE order_id IS NOT NULL GROUP BY order_id)
+UNION ALL SELECT 'aggregated_order_payments', COUNT(*), SUM(s)
+FROM (SELECT COALESCE(SUM(payment_value), 0) AS s FROM order_payments WHERE order_id IS NOT NULL GROUP BY order_id)
+UNION ALL SELECT 'aggregated_order_items', COUNT(*), SUM(s)
+FROM (SELECT COALESCE(SUM(price), 0) AS s FROM order_items WHERE order_id IS NOT NULL GROUP BY order_id)"""

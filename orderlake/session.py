@@ -32,3 +32,33 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/orderlake/{job}-{uuid.uuid4().hex}"
+
+
+MB = 1 << 20
+
+
+def scale_settings(input_bytes: int, total_cores: int, target_partition_bytes: int = 128 * MB) -> dict[str, str]:
+    """Session settings for running the jobs over ``input_bytes`` of raw data on ``total_cores``.
+
+    * shuffle partitions: enough for ~``target_partition_bytes`` per reduce
+      task (at least two waves of the cores); adaptive execution then merges
+      small ones and splits skewed ones;
+    * skew join: a partition five times the median and above 256 MB is split;
+    * scan splits of 256 MB keep scan tasks few but spill-free;
+    * the RocksDB state store keeps streaming de-duplication state off-heap.
+
+    Apply them when building the session: ``SparkSession.builder.config(map=...)``.
+    """
+    shuffle = max(2 * total_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(256 * MB),
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.files.maxPartitionBytes": str(256 * MB),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,20 +18,26 @@ def layer_path(folder: str, key: str, suffix: str) -> str:
     return f"{folder.rstrip('/')}/{key}_{suffix}.parquet"
 
 
-def write_layer(tables: Mapping[str, DataFrame], folder: str, suffix: str) -> dict[str, str]:
+def write_layer(
+    tables: Mapping[str, DataFrame], folder: str, suffix: str, parallel: int = 4
+) -> dict[str, str]:
     """Write each table to ``<folder>/<key>_<suffix>.parquet``, replacing earlier copies.
 
+    The writes are independent jobs and up to ``parallel`` of them are
+    submitted at once, so small tables do not wait behind large ones.
     Returns the written paths by table.  A failed write raises
     :class:`LayerWriteError` naming only the table and path.
     """
-    paths = {}
-    for key, df in tables.items():
-        path = layer_path(folder, key, suffix)
-        try:
-            df.write.mode("overwrite").parquet(path)
-        except Exception as exc:
-            raise LayerWriteError(f"failed to write table {key} to {path}") from exc
-        paths[key] = path
+    paths = {key: layer_path(folder, key, suffix) for key in tables}
+
+    def write(key: str) -> None:
+        tables[key].write.mode("overwrite").parquet(paths[key])
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = {key: pool.submit(write, key) for key in tables}
+    for key, future in futures.items():
+        if future.exception() is not None:
+            raise LayerWriteError(f"failed to write table {key} to {paths[key]}") from future.exception()
     return paths
 
 

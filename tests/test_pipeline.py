@@ -75,3 +75,17 @@ def test_bronze_and_silver_schemas(spark, sf_small, scratch):
     assert "shipping_limit_date" not in items.columns
     gold = p.read_gold(spark, result.gold)
     assert gold.columns == retail.GOLD_COLUMNS
+
+
+def test_catalog_and_roll_up_reports(spark, sf_mid):
+    assert_same(p.catalog_load(spark, sf_mid), sf_mid, p.CATALOG_LOAD_SQL)
+    assert_same(p.stage_aggregates(spark, sf_mid), sf_mid, p.STAGE_AGGREGATES_SQL)
+
+
+def test_catalog_key_naming():
+    from orderlake.sources.tables import catalog_key
+
+    assert catalog_key("olist_orders_dataset.csv", "data_", (".csv", "olist_", "_dataset")) == "data_orders"
+    assert catalog_key("raw/product_category_name_translation.csv", "data_", (".csv",)) == (
+        "data_product_category_name_translation"
+    )
