@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import month_start, parse_timestamp
-from orderlake.operators.ranking import count_strictly_below
+from orderlake.operators.ranking import cumulative_counts
 from orderlake.operators.topk import top_k_per_group
 from orderlake.plans.sales import (
     ORDER_BUYERS_CTE,
@@ -156,8 +156,8 @@ def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
     """Recency, frequency and monetary value per person, each scored 1 to 5.
 
     A score is ``1 + floor(5 * worse / persons)``, where ``worse`` counts the
-    persons with a strictly worse value; the counts come from range-ranked
-    distinct values rather than one window over every person.
+    persons with a strictly worse value; the counts come from running totals
+    over range-partitioned distinct values, never one window over everyone.
     """
     per_order = _buyer_orders(spark, folder).join(_order_payments_total(spark, folder), "order_id", "left")
     latest = (
@@ -173,18 +173,23 @@ def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
         .join(F.broadcast(latest), "_one")
         .withColumn("recency_days", F.floor(F.timestamp_diff("SECOND", F.col("last"), F.col("latest")) / 86400).cast("int"))
     )
-    persons = count_strictly_below(persons, "recency_days", "_r", descending=True)
-    persons = count_strictly_below(persons, "frequency", "_f")
-    persons = count_strictly_below(persons, "monetary", "_m")
-    total = persons.agg(F.count(F.lit(1)).alias("_n")).withColumn("_one", F.lit(1))
-    scored = persons.join(F.broadcast(total), "_one")
-
-    def score(col: str):
-        return (F.lit(1) + F.floor(F.lit(5) * F.col(col) / F.col("_n"))).cast("int")
-
-    return scored.select(
-        "customer_unique_id", "recency_days", "frequency", "monetary",
-        score("_r").alias("r_score"), score("_f").alias("f_score"), score("_m").alias("m_score"),
+    # One long table of (person, metric, value) ranked per metric in a single
+    # range-partitioned pass; recency is negated so that smaller is worse for all three.
+    metrics = F.explode(F.array(
+        F.struct(F.lit("r").alias("metric"), (-F.col("recency_days")).cast("double").alias("v")),
+        F.struct(F.lit("f").alias("metric"), F.col("frequency").cast("double").alias("v")),
+        F.struct(F.lit("m").alias("metric"), F.col("monetary").cast("double").alias("v")),
+    ))
+    long = persons.select("customer_unique_id", metrics.alias("x")).select("customer_unique_id", "x.metric", "x.v")
+    ranks = cumulative_counts(long.where(F.col("v").isNotNull()), ["metric"], "v")
+    scored = long.join(ranks, ["metric", "v"], "left").withColumn(
+        "score", (F.lit(1) + F.floor(F.lit(5) * F.col("below") / F.col("n"))).cast("int")
+    )
+    per_person = scored.groupBy("customer_unique_id").agg(
+        *[F.max(F.when(F.col("metric") == m, F.col("score"))).alias(f"{m}_score") for m in ("r", "f", "m")]
+    )
+    return persons.join(per_person, "customer_unique_id").select(
+        "customer_unique_id", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score",
     )
 
 
