@@ -77,10 +77,10 @@ def gold_overcount_audit(spark: SparkSession, folder: str) -> DataFrame:
     gold = per_order.agg(
         F.coalesce(F.sum(copies * F.col("line_rows")), F.lit(0)).cast("bigint").alias("gold_rows"),
         F.sum(copies * F.col("line_price")).alias("gold_price"),
-    ).withColumn("_one", F.lit(1))
-    items = table(spark, folder, "order_items").agg(F.sum("price").alias("item_price")).withColumn("_one", F.lit(1))
-    return gold.join(items, "_one").select(
-        "gold_rows", "gold_price", "item_price",
+    )
+    item_price = table(spark, folder, "order_items").agg(F.sum("price")).scalar()
+    return gold.select(
+        "gold_rows", "gold_price", item_price.alias("item_price"),
         F.try_divide(F.col("gold_price"), F.col("item_price")).alias("ratio"),
     )
 

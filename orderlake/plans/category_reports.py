@@ -86,14 +86,10 @@ def weekly_category_sales(spark: SparkSession, folder: str) -> DataFrame:
     weekly = lines.groupBy("english_category_name", "week_start").agg(
         F.count(F.lit(1)).alias("units"), F.sum("price").alias("revenue")
     )
-    bounds = lines.agg(F.min("week_start").alias("first"), F.max("week_start").alias("last"))
-    cats = weekly.select("english_category_name").distinct().withColumn("_one", F.lit(1))
-    grid = (
-        cats.join(F.broadcast(bounds.withColumn("_one", F.lit(1))), "_one")
-        .select(
-            "english_category_name",
-            F.explode(F.sequence("first", "last", F.expr("INTERVAL 7 DAYS"))).alias("week_start"),
-        )
+    bounds = lines.agg(F.struct(F.min("week_start").alias("first"), F.max("week_start").alias("last"))).scalar()
+    grid = weekly.select("english_category_name").distinct().select(
+        "english_category_name",
+        F.explode(F.sequence(bounds.getField("first"), bounds.getField("last"), F.expr("INTERVAL 7 DAYS"))).alias("week_start"),
     )
     dense = lookup_join(grid, weekly, ["english_category_name", "week_start"], "left", null_safe=True)
     return dense.select(

@@ -160,18 +160,12 @@ def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
     over range-partitioned distinct values, never one window over everyone.
     """
     per_order = _buyer_orders(spark, folder).join(_order_payments_total(spark, folder), "order_id", "left")
-    latest = (
-        table(spark, folder, "shop_orders")
-        .agg(F.max(parse_timestamp("order_purchase_timestamp")).alias("latest"))
-        .withColumn("_one", F.lit(1))
-    )
+    latest = table(spark, folder, "shop_orders").agg(F.max(parse_timestamp("order_purchase_timestamp"))).scalar()
     persons = (
         per_order.groupBy("customer_unique_id")
         .agg(F.max("last").alias("last"), F.count(F.lit(1)).alias("frequency"),
              F.coalesce(F.sum("paid"), F.lit(0.0)).alias("monetary"))
-        .withColumn("_one", F.lit(1))
-        .join(F.broadcast(latest), "_one")
-        .withColumn("recency_days", F.floor(F.timestamp_diff("SECOND", F.col("last"), F.col("latest")) / 86400).cast("int"))
+        .withColumn("recency_days", F.floor(F.timestamp_diff("SECOND", F.col("last"), latest) / 86400).cast("int"))
     )
     # One long table of (person, metric, value) ranked per metric in a single
     # range-partitioned pass; recency is negated so that smaller is worse for all three.

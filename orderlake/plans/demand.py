@@ -26,18 +26,18 @@ def dense_weekly_units(lines: DataFrame, extra_weeks: int = 0) -> DataFrame:
     """``product_id, week_start, units, revenue`` from each product's first week to the
     last week holding any line (plus ``extra_weeks`` future weeks with null units).
 
-    The grid is generated per product with ``sequence``/``explode`` against a
-    one-row bound broadcast to every task, so its size is the output's size.
+    The grid is generated per product with ``sequence``/``explode`` up to the
+    last week, a scalar subquery, so its size is the output's size.
     """
     weekly = lines.groupBy("product_id", "week_start").agg(
         F.count(F.lit(1)).alias("units"), F.sum("price").alias("revenue")
     )
-    last = lines.agg(F.max("week_start").alias("last")).withColumn("_one", F.lit(1))
-    first = weekly.groupBy("product_id").agg(F.min("week_start").alias("first")).withColumn("_one", F.lit(1))
-    grid = first.join(F.broadcast(last), "_one").select(
+    last = lines.agg(F.max("week_start")).scalar()
+    first = weekly.groupBy("product_id").agg(F.min("week_start").alias("first"))
+    grid = first.select(
         "product_id", "first",
-        F.explode(F.sequence("first", F.date_add("last", 7 * extra_weeks), _week())).alias("week_start"),
-        (F.col("last")).alias("last_week"),
+        F.explode(F.sequence("first", F.date_add(last, 7 * extra_weeks), _week())).alias("week_start"),
+        last.alias("last_week"),
     )
     dense = grid.join(weekly, ["product_id", "week_start"], "left")
     in_range = F.col("week_start") <= F.col("last_week")
@@ -107,15 +107,12 @@ def heavy_hitter_products(spark: SparkSession, folder: str, min_share: float = 0
 
     Counts per product are exact and combined map-side, so a product that
     dominates the lines costs one row per task; the total is a one-row
-    aggregate broadcast back.
+    scalar subquery.
     """
     lines = sales_lines(table(spark, folder, "order_items"), table(spark, folder, "shop_orders"))
     per_product = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("lines"))
-    total = lines.agg(F.count(F.lit(1)).alias("_total")).withColumn("_one", F.lit(1))
-    shares = (
-        per_product.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
-        .select("product_id", (F.col("lines") / F.col("_total")).alias("lines_share"))
-    )
+    total = lines.agg(F.count(F.lit(1))).scalar()
+    shares = per_product.select("product_id", (F.col("lines") / total).alias("lines_share"))
     return shares.where(F.col("lines_share") >= min_share)
 
 

@@ -147,16 +147,15 @@ def seconds_between(start: str | Column, end: str | Column) -> Column:
 def with_share(df: DataFrame, value: str, out: str, by: Iterable[str] = ()) -> DataFrame:
     """Add ``out = value / total of value`` over ``by`` groups (all rows if empty); null if 0.
 
-    Totals are a grouped aggregate joined back, not an unpartitioned window,
-    so no step gathers every row into one task.
+    Group totals are a grouped aggregate joined back and the grand total a
+    scalar subquery, never an unpartitioned window, so no step gathers every
+    row into one task.
     """
     keys = list(by)
-    if keys:
-        totals = df.groupBy(*keys).agg(F.sum(value).alias("_total"))
-        joined = df.join(totals, keys)
-    else:
-        totals = df.agg(F.sum(value).alias("_total")).withColumn("_one", F.lit(1))
-        joined = df.withColumn("_one", F.lit(1)).join(F.broadcast(totals), "_one").drop("_one")
+    if not keys:
+        return df.withColumn(out, F.try_divide(F.col(value), df.agg(F.sum(value)).scalar()))
+    totals = df.groupBy(*keys).agg(F.sum(value).alias("_total"))
+    joined = df.join(totals, keys)
     return joined.withColumn(out, F.try_divide(F.col(value), F.col("_total"))).drop("_total")
 
 
