@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from orderlake.plans.demand import dense_weekly_units, weekly_lines
+from orderlake.session import cut_lineage
 
 ACTIVE_WEEKS = 13
 FEATURES = ["lag1", "lag2", "lag3", "lag4", "mean4", "mean13", "sold13", "age", "week_of_year", "month"]
@@ -68,7 +69,7 @@ def fit_and_forecast(train: DataFrame, score: DataFrame) -> DataFrame:
 
 def next_week_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast units in the week after the data ends for every product sold in the last 13 weeks."""
-    feats = weekly_features(weekly_lines(spark, folder)).where(F.col("active"))
+    feats = cut_lineage(weekly_features(weekly_lines(spark, folder)).where(F.col("active")))
     target = F.col("week_start") > F.col("last_week")
     out = fit_and_forecast(feats.where(~target), feats.where(target))
     return out.select("product_id", "week_start", "forecast_units")
@@ -81,7 +82,7 @@ def forecast_backtest(spark: SparkSession, folder: str, test_weeks: int = 4) ->
     products that sold in the 13 weeks before it.
     """
     feats = weekly_features(weekly_lines(spark, folder)).where(F.col("active") & F.col("units").isNotNull())
-    feats = feats.cache()
+    feats = cut_lineage(feats)
     weeks = [r[0] for r in feats.where(F.col("units") > 0).select("week_start").distinct().orderBy(F.col("week_start").desc()).limit(test_weeks).collect()]
     results = []
     for week in sorted(weeks):

@@ -62,3 +62,14 @@ def scale_settings(input_bytes: int, total_cores: int, target_partition_bytes: i
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
+
+
+def cut_lineage(df):
+    """Materialise ``df`` into the shared checkpoint folder and return it with a fresh lineage.
+
+    Used before iterative work (model training) that reads the same rows many
+    times: a lost executor then recomputes from the checkpoint, not from the
+    whole plan that built the rows.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

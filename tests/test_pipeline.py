@@ -89,3 +89,15 @@ def test_catalog_key_naming():
     assert catalog_key("raw/product_category_name_translation.csv", "data_", (".csv",)) == (
         "data_product_category_name_translation"
     )
+
+
+def test_command_line_runs_the_job(spark, sf_small, scratch):
+    import json
+
+    from orderlake.__main__ import main
+
+    cfg = os.path.join(scratch, "job.json")
+    with open(cfg, "w") as fh:
+        json.dump({"paths": {"input_folder": sf_small, "output_folder": os.path.join(scratch, "lake")}}, fh)
+    assert main(["--config", cfg]) == 0
+    assert p.read_gold(spark, os.path.join(scratch, "lake", "gold_layer", "sales_table.parquet")).count() > 0
