@@ -267,14 +267,15 @@ def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
     lines = categorized_lines(spark, folder).where(F.col("english_category_name").isNotNull())
     cum = cumulative_counts(lines, ["english_category_name"], "price")
 
-    def at_rank(q: float, name: str) -> DataFrame:
+    def at_rank(q: float):
         k = F.ceil(F.col("n") * F.lit(q))
-        return cum.where((F.col("below") < k) & (k <= F.col("upto"))).select(
-            "english_category_name", F.col("price").alias(name)
-        )
+        return F.max(F.when((F.col("below") < k) & (k <= F.col("upto")), F.col("price")))
 
-    bounds = at_rank(0.25, "q1").join(at_rank(0.75, "q3"), "english_category_name")
-    flagged = lines.join(bounds, "english_category_name").where(
+    bounds = cum.groupBy("english_category_name").agg(at_rank(0.25).alias("q1"), at_rank(0.75).alias("q3"))
+    # One row per English category, and the categories come from the translation,
+    # whose size is checked before it is broadcast; a shuffle join here would
+    # send a hot category's lines to one task.
+    flagged = lines.join(F.broadcast(bounds), "english_category_name").where(
         F.col("price") > F.col("q3") + F.lit(3.0) * (F.col("q3") - F.col("q1"))
     )
     return flagged.select("order_id", "order_item_id", "product_id", "english_category_name", "price", "q1", "q3")
