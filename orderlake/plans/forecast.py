@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from orderlake.plans.demand import dense_weekly_units, weekly_lines
+from orderlake.plans.sales import SALES_LINES_CTE
+from orderlake.plans.sqltext import week
 from orderlake.session import cut_lineage
 
 ACTIVE_WEEKS = 13
@@ -99,3 +101,37 @@ def forecast_backtest(spark: SparkSession, folder: str, test_weeks: int = 4) ->
     for r in results[1:]:
         out = out.unionByName(r)
     return out
+
+
+def weekly_product_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The modelling table behind the forecasts: per product and week (through the
+    week after the data), the week's units and the features known before it."""
+    feats = weekly_features(weekly_lines(spark, folder))
+    return feats.select("product_id", "week_start", "units", *FEATURES, "active")
+
+
+WEEKLY_PRODUCT_FEATURES_SQL = f"""
+WITH {SALES_LINES_CTE},
+lw AS (SELECT product_id, {week('purchased_at')} AS week_start FROM sl WHERE purchased_at IS NOT NULL),
+wk AS (SELECT product_id, week_start, COUNT(*) AS units FROM lw GROUP BY 1, 2),
+fp AS (SELECT product_id, MIN(week_start) AS first FROM wk GROUP BY 1),
+lt AS (SELECT MAX(week_start) AS last FROM lw),
+grid AS (SELECT fp.product_id, fp.first, lt.last,
+                CAST(unnest(generate_series(fp.first, lt.last + INTERVAL 7 DAY, INTERVAL 7 DAY)) AS DATE) AS week_start
+         FROM fp, lt),
+d AS (SELECT grid.*, CASE WHEN grid.week_start <= grid.last THEN COALESCE(wk.units, 0) END AS units
+      FROM grid LEFT JOIN wk USING (product_id, week_start)),
+f AS (SELECT product_id, week_start, units,
+             CAST(COALESCE(lag(units, 1) OVER w, 0) AS DOUBLE) AS lag1,
+             CAST(COALESCE(lag(units, 2) OVER w, 0) AS DOUBLE) AS lag2,
+             CAST(COALESCE(lag(units, 3) OVER w, 0) AS DOUBLE) AS lag3,
+             CAST(COALESCE(lag(units, 4) OVER w, 0) AS DOUBLE) AS lag4,
+             COALESCE(SUM(units) OVER (w ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING), 0) / 4.0 AS mean4,
+             COALESCE(SUM(units) OVER (w ROWS BETWEEN 13 PRECEDING AND 1 PRECEDING), 0) / 13.0 AS mean13,
+             CAST(COALESCE(SUM(CASE WHEN units > 0 THEN 1 ELSE 0 END)
+                  OVER (w ROWS BETWEEN 13 PRECEDING AND 1 PRECEDING), 0) AS DOUBLE) AS sold13,
+             date_diff('day', first, week_start) / 7.0 AS age,
+             CAST(weekofyear(week_start) AS DOUBLE) AS week_of_year,
+             CAST(month(week_start) AS DOUBLE) AS month
+      FROM d WINDOW w AS (PARTITION BY product_id ORDER BY week_start))
+SELECT *, sold13 > 0 AS active FROM f"""

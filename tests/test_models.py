@@ -1,3 +1,5 @@
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
@@ -60,3 +62,27 @@ def test_segments_cover_every_buyer(spark, sf_mid):
     ).fetchall()[0][0]
     assert seg.count() == buyers == seg.select("customer_unique_id").distinct().count()
     assert {r[0] for r in seg.select("segment").distinct().collect()} <= set(range(m.SEGMENTS))
+
+
+def test_weekly_features_match_a_brute_force_series(spark, sf_small):
+    feats = fc.weekly_product_features(spark, sf_small).toPandas()
+    lines = weekly_lines(spark, sf_small).select("product_id", "week_start").toPandas()
+    last = lines.week_start.max()
+    for product in lines.product_id.value_counts().index[:5]:
+        weeks = lines[lines.product_id == product].week_start
+        grid = pd.date_range(weeks.min(), last + pd.Timedelta(days=7), freq="7D").date
+        units = [int((weeks == w).sum()) for w in grid]
+        got = feats[feats.product_id == product].sort_values("week_start")
+        assert list(got.week_start) == list(grid)
+        assert list(got.units.fillna(-1).astype(int))[:-1] == units[:-1] and pd.isna(got.units.iloc[-1])
+        for i, row in enumerate(got.itertuples()):
+            prev = units[max(0, i - 4):i]
+            assert row.lag1 == (units[i - 1] if i >= 1 else 0)
+            assert math.isclose(row.mean4, sum(prev) / 4)
+            assert row.sold13 == sum(1 for u in units[max(0, i - 13):i] if u > 0)
+
+
+def test_weekly_features_match_reference_sql(spark, sf_mid):
+    from tests.oracle import assert_same
+
+    assert_same(fc.weekly_product_features(spark, sf_mid), sf_mid, fc.WEEKLY_PRODUCT_FEATURES_SQL)
