@@ -229,11 +229,12 @@ def join_order_chain(
         [orders, payment_totals, item_totals, review_means, items, payments], "order_id"
     )
     return chained.select(
-        *_ordered(orders, items, payments, payment_totals, item_totals, review_means, key="order_id")
+        *_ordered(orders, items, payments, payment_totals, item_totals, review_means)
     )
 
 
-def _ordered(*frames: DataFrame, key: str, drop: tuple[str, ...] = ()) -> list[str]:
+def _ordered(*frames: DataFrame, drop: tuple[str, ...] = ()) -> list[str]:
+    """Column names of ``frames`` in order, each once, minus ``drop``, quoted for ``select``."""
     cols: list[str] = []
     for df in frames:
         for c in df.columns:
@@ -262,14 +263,10 @@ def stage_gold(tables: Mapping[str, DataFrame]) -> DataFrame:
     agg_items = tables["aggregated_order_items"]
     agg_reviews = tables["aggregated_reviews"]
     chained = chain_join([orders, agg_pay, agg_items, agg_reviews, lines, payments], "order_id")
-    order_cols = [c for c in tables["shop_orders"].columns]
-    line_cols = [c for c in tables["order_items"].columns]
     cols = _ordered(
-        tables["shop_orders"].select(*[f"`{c}`" for c in order_cols]),
-        tables["order_items"].select(*[f"`{c}`" for c in line_cols]),
-        payments, agg_pay, agg_items, agg_reviews,
+        tables["shop_orders"], tables["order_items"], payments, agg_pay, agg_items, agg_reviews,
         tables["sellers"], tables["customers"], products,
-        key="order_id", drop=tuple(GOLD_DROPPED),
+        drop=tuple(GOLD_DROPPED),
     )
     return chained.select(*cols)
 
