@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlake.plans import incremental, retail
 from orderlake.plans.sales import table
 from orderlake.session import run_dir
-from orderlake.streaming.rollups import run_to_end
+from orderlake.streaming.rollups import run_to_end, unique_name
 from orderlake.streaming.sources import table_stream
 
 
@@ -44,7 +44,7 @@ def start_gold_append(
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.queryName("gold_append").start()
+    return writer.queryName(unique_name("gold_append")).start()
 
 
 def stream_gold_append(spark: SparkSession, folder: str) -> DataFrame:

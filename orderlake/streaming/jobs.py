@@ -17,7 +17,7 @@ from orderlake.functions.dates import parse_timestamp
 from orderlake.plans.sales import purchase_times, table
 from orderlake.plans.sqltext import ts
 from orderlake.session import run_dir
-from orderlake.streaming.rollups import read_partials, run_to_end, start_partials
+from orderlake.streaming.rollups import read_partials, run_to_end, start_partials, unique_name
 from orderlake.streaming.sources import table_stream
 
 
@@ -120,7 +120,7 @@ def start_dedup_orders(orders: DataFrame, sink: str, checkpoint: str, available_
     """
     writer = (
         orders.dropDuplicates().writeStream.format("parquet").option("path", sink)
-        .option("checkpointLocation", checkpoint).outputMode("append").queryName("dedup_orders")
+        .option("checkpointLocation", checkpoint).outputMode("append").queryName(unique_name("dedup_orders"))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlake.functions.dates import parse_timestamp
 from orderlake.operators.ranking import running_max_before
 from orderlake.session import run_dir
-from orderlake.streaming.rollups import run_to_end
+from orderlake.streaming.rollups import run_to_end, unique_name
 from orderlake.streaming.sources import table_stream
 
 LATENESS_DAYS = 7
@@ -69,7 +69,7 @@ def start_late_orders(
 
     writer = with_arrival(orders).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.queryName("late_orders").start()
+    return writer.queryName(unique_name("late_orders")).start()
 
 
 def read_late_orders(spark: SparkSession, sink: str) -> DataFrame:

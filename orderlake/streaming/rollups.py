@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,11 +28,16 @@ def start_partials(
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if name:
-        writer = writer.queryName(name)
+        writer = writer.queryName(unique_name(name))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
+def unique_name(name: str) -> str:
+    """A query name that cannot collide with another active run of the same job."""
+    return f"{name}-{uuid.uuid4().hex[:8]}"
+
+
 def read_partials(spark: SparkSession, sink: str, part: str, schema: str | None = None) -> DataFrame:
     """All batches' rows of one part; ``schema`` lets an empty sink read as no rows."""
     reader = spark.read
