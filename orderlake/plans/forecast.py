@@ -5,7 +5,7 @@ Features are built with windows over each product's dense weekly series
 the product's category share), and a gradient-boosted tree model with
 absolute loss is trained on every active product-week with Spark ML.
 Absolute loss targets the median, which suits sparse weekly demand and the
-mean absolute error the forecasts are judged by.
+mean absolute error used to score the forecasts.
 """
 
 from __future__ import annotations

@@ -250,7 +250,7 @@ def catalog_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the eight raw files as a named catalog (``data_<table>``); rows and columns per table."""
     catalog = load_catalog(
         spark, folder, [f"{t}.parquet" for t in retail.RAW_TABLES], schemas=retail.RAW_SCHEMAS,
-        prefix="data_", strip=(".parquet", ".csv", "olist_", "_dataset"),
+        prefix="data_", strip=(".parquet", ".csv", "_dataset"),
     )
     return _table_report(catalog)
 

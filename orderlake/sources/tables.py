@@ -31,7 +31,7 @@ def read_table(
 def catalog_key(file_name: str, prefix: str = "", strip: Iterable[str] = (".csv", ".parquet")) -> str:
     """Catalog name of a file: ``prefix`` plus its base name with every ``strip`` text removed.
 
-    ``catalog_key("olist_orders_dataset.csv", "data_", (".csv", "olist_", "_dataset"))``
+    ``catalog_key("shop_orders_dataset.csv", "data_", (".csv", "shop_", "_dataset"))``
     gives ``data_orders``.
     """
     base = file_name.rstrip("/").split("/")[-1]

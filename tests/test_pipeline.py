@@ -85,7 +85,7 @@ def test_catalog_and_roll_up_reports(spark, sf_mid):
 def test_catalog_key_naming():
     from orderlake.sources.tables import catalog_key
 
-    assert catalog_key("olist_orders_dataset.csv", "data_", (".csv", "olist_", "_dataset")) == "data_orders"
+    assert catalog_key("shop_orders_dataset.csv", "data_", (".csv", "shop_", "_dataset")) == "data_orders"
     assert catalog_key("raw/product_category_name_translation.csv", "data_", (".csv",)) == (
         "data_product_category_name_translation"
     )
