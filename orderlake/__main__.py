@@ -1,4 +1,6 @@
-"""Run the batch job: ``spark-submit -m orderlake --config job.json`` or with paths as options.
+"""Run the batch job: ``python -m orderlake --config job.json``, or ``--input`` and ``--output``.
+
+On a cluster, ``spark-submit`` a script that calls :func:`main` with the same options.
 
 The JSON configuration has the shape ``{"paths": {"input_folder", "output_folder",
 "bronze_layer", "silver_layer", "gold_layer"}, "files": [...],
