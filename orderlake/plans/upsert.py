@@ -7,13 +7,21 @@ Taking a maximum is commutative, associative and idempotent, so merging the
 same rows in any order, in any split into batches, or twice, gives the same
 table.
 
-Each merge writes a complete new snapshot under ``<table>/snapshots/version=<n>``
-and only then records ``n`` in ``<table>/log``; readers take the highest
-logged version, so a merge that fails half-way leaves the table as it was.
+That also lets a merge be an append: each batch is written once to a new
+folder under ``<table>/batches`` and committed in ``<table>/log``; the current
+table is the maximum over the latest compacted snapshot and the batches
+committed after it.  Every ``compact_every`` merges a compaction writes a new
+snapshot under ``<table>/snapshots``, so a merge writes only its batch and a
+read never folds more than ``compact_every`` batches into the snapshot.
+Every write goes to a folder of its own named in the log, so nothing is
+rewritten in place, and a merge or compaction that fails before its log
+entry is simply never read.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +29,10 @@ from orderlake.plans import retail
 from orderlake.plans.sales import STATUS_RANK_SQL, status_rank, table
 from orderlake.session import run_dir
 
+COMPACT_EVERY = 16
+LOG_SCHEMA = "seq bigint, kind string, folder string"
+FOLDERS = {"batch": "batches", "snapshot": "snapshots"}
+
 ORDER_COLUMNS = [f.name for f in retail.RAW_SCHEMAS["shop_orders"].fields]
 
 
@@ -36,31 +48,60 @@ def latest_versions(orders: DataFrame) -> DataFrame:
     )
 
 
-def _current_version(spark: SparkSession, path: str) -> int | None:
+def _log(spark: SparkSession, path: str) -> list[tuple[int, str, str]]:
+    """Committed ``(seq, kind, folder)`` entries, oldest first (one per merge or compaction)."""
     try:
-        row = spark.read.parquet(f"{path}/log").agg(F.max("version")).collect()[0]
+        rows = spark.read.schema(LOG_SCHEMA).parquet(f"{path}/log").orderBy("seq").collect()
     except Exception:
-        return None
-    return row[0]
+        return []
+    return [(r.seq, r.kind, r.folder) for r in rows]
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
-    """The current table (empty before the first merge)."""
-    version = _current_version(spark, path)
+    """The current table: the latest snapshot merged with every batch committed after it."""
     schema = retail.RAW_SCHEMAS["shop_orders"]
-    if version is None:
+    log = _log(spark, path)
+    snapshots = [(seq, folder) for seq, kind, folder in log if kind == "snapshot"]
+    base = snapshots[-1][0] if snapshots else -1
+    parts = [f"{path}/{snapshots[-1][1]}"] if snapshots else []
+    parts += [f"{path}/{folder}" for seq, kind, folder in log if kind == "batch" and seq > base]
+    if not parts:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{path}/snapshots/version={version}")
-
-
-def merge_orders(spark: SparkSession, path: str, batch: DataFrame) -> int:
-    """Merge ``batch`` (raw order rows) into the table at ``path``; returns the new version."""
-    current = _current_version(spark, path)
-    merged = latest_versions(read_current(spark, path).unionByName(batch.select(*ORDER_COLUMNS)))
-    version = 1 if current is None else current + 1
-    merged.write.mode("overwrite").parquet(f"{path}/snapshots/version={version}")
-    spark.createDataFrame([(version,)], "version int").write.mode("append").parquet(f"{path}/log")
-    return version
+    rows = spark.read.schema(schema).parquet(*parts)
+    if not snapshots or len(parts) > 1:
+        rows = latest_versions(rows)
+    return rows.select(*ORDER_COLUMNS)
+
+
+def _write_and_commit(spark: SparkSession, path: str, seq: int, kind: str, rows: DataFrame) -> None:
+    folder = f"{FOLDERS[kind]}/seq={seq}-{uuid.uuid4().hex}"
+    rows.write.mode("errorifexists").parquet(f"{path}/{folder}")
+    spark.createDataFrame([(seq, kind, folder)], LOG_SCHEMA).write.mode("append").parquet(f"{path}/log")
+
+
+def compact(spark: SparkSession, path: str) -> int:
+    """Write the current table as a new snapshot and commit it; returns its sequence number."""
+    log = _log(spark, path)
+    seq = (log[-1][0] + 1) if log else 0
+    _write_and_commit(spark, path, seq, "snapshot", read_current(spark, path))
+    return seq
+
+
+def merge_orders(spark: SparkSession, path: str, batch: DataFrame, compact_every: int = COMPACT_EVERY) -> int:
+    """Merge ``batch`` (raw order rows) into the table at ``path``; returns its sequence number.
+
+    The batch is appended as it is (one write of the batch's size) and
+    committed; every ``compact_every`` batches since the last snapshot a
+    compaction folds them in.
+    """
+    log = _log(spark, path)
+    seq = (log[-1][0] + 1) if log else 0
+    _write_and_commit(spark, path, seq, "batch", batch.select(*ORDER_COLUMNS))
+    last_snapshot = max((s for s, k, _ in log if k == "snapshot"), default=-1)
+    pending = sum(1 for s, k, _ in log if k == "batch" and s > last_snapshot) + 1
+    if pending >= compact_every:
+        compact(spark, path)
+    return seq
 
 
 def orders_upsert(spark: SparkSession, folder: str) -> DataFrame:

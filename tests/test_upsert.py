@@ -19,6 +19,24 @@ def test_any_split_order_and_replay_give_the_same_table(spark, sf_small, scratch
         u.merge_orders(spark, path, b)
     u.merge_orders(spark, path, batches[0])  # replaying a batch changes nothing
     assert_frames_equal(u.read_current(spark, path), whole)
+    # with a compaction after every second merge, and after a final compaction
+    path = f"{scratch}/compacting"
+    for b in [*batches, batches[1], batches[0]]:
+        u.merge_orders(spark, path, b, compact_every=2)
+    assert_frames_equal(u.read_current(spark, path), whole)
+    u.compact(spark, path)
+    assert_frames_equal(u.read_current(spark, path), whole)
+
+
+def test_a_merge_that_fails_before_its_commit_is_never_read(spark, sf_small, scratch):
+    orders = table(spark, sf_small, "shop_orders")
+    u.merge_orders(spark, scratch, orders)
+    before = u.read_current(spark, scratch).toPandas()
+    # a batch written without its log entry, as a crash between the two would leave it
+    orders.limit(5).withColumn("order_status", F.lit("canceled")).write.parquet(f"{scratch}/batches/seq=1-crashed")
+    assert_frames_equal(u.read_current(spark, scratch), spark.createDataFrame(before, orders.schema))
+    u.merge_orders(spark, scratch, orders)  # the next merge takes seq 1 in a folder of its own
+    assert_frames_equal(u.read_current(spark, scratch), spark.createDataFrame(before, orders.schema))
 
 
 def test_most_advanced_version_wins(spark, scratch):
