@@ -19,7 +19,7 @@ def layer_path(folder: str, key: str, suffix: str) -> str:
 
 
 def write_layer(
-    tables: Mapping[str, DataFrame], folder: str, suffix: str, parallel: int = 4
+    tables: Mapping[str, DataFrame], folder: str, suffix: str, parallel: int = 8
 ) -> dict[str, str]:
     """Write each table to ``<folder>/<key>_<suffix>.parquet``, replacing earlier copies.
 
