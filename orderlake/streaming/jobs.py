@@ -17,10 +17,25 @@ from orderlake.functions.dates import parse_timestamp
 from orderlake.plans.sales import purchase_times, table
 from orderlake.plans.sqltext import ts
 from orderlake.session import run_dir
-from orderlake.streaming.rollups import read_partials, run_to_end, start_partials, unique_name
+from orderlake.streaming.rollups import compact_partials, read_partials, run_to_end, start_partials, unique_name
 from orderlake.streaming.sources import table_stream
 
 
+def _merged(spark: SparkSession, sink: str, parts, part: str) -> DataFrame:
+    schema, merge = parts[part]
+    return merge(read_partials(spark, sink, part, schema))
+
+
+def compact(spark: SparkSession, sink: str, parts) -> None:
+    """Fold every committed batch of each part of a job's sink into one copy.
+
+    ``parts`` is the job's ``*_PARTS`` mapping; run it between triggers or
+    alongside the stream, and reads stay the same while getting cheaper.
+    """
+    for part, (schema, merge) in parts.items():
+        compact_partials(spark, sink, part, schema, merge)
+
+
 def _dirs(spark: SparkSession, job: str) -> tuple[str, str]:
     base = run_dir(spark, job)
     return f"{base}/sink", f"{base}/checkpoint"
@@ -48,12 +63,19 @@ def start_daily_revenue(
     return start_partials(lines, partials, sink, checkpoint, available_now, "daily_revenue")
 
 
+DAILY_REVENUE_PARTS = {
+    "days": (
+        "purchase_date date, lines bigint, revenue double, freight double, batch_id bigint",
+        lambda df: df.groupBy("purchase_date").agg(
+            F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue"), F.sum("freight").alias("freight")
+        ),
+    ),
+}
+
+
 def read_daily_revenue(spark: SparkSession, sink: str) -> DataFrame:
-    parts = read_partials(spark, sink, "days", "purchase_date date, lines bigint, revenue double, freight double, batch_id int")
-    return parts.groupBy("purchase_date").agg(
-        F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue"),
-        F.coalesce(F.sum("freight"), F.lit(0.0)).alias("freight"),
-    )
+    merged = _merged(spark, sink, DAILY_REVENUE_PARTS, "days")
+    return merged.withColumn("freight", F.coalesce("freight", F.lit(0.0)))
 
 
 def stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,11 +106,20 @@ def start_order_status_counts(orders: DataFrame, sink: str, checkpoint: str, ava
     return start_partials(orders, partials, sink, checkpoint, available_now, "order_status_counts")
 
 
+STATUS_COUNT_PARTS = {
+    "rows": (
+        "order_status string, rows bigint, batch_id bigint",
+        lambda df: df.groupBy("order_status").agg(F.sum("rows").alias("rows")),
+    ),
+    "pairs": ("order_status string, order_id string, batch_id bigint", lambda df: df.distinct()),
+}
+
+
 def read_order_status_counts(spark: SparkSession, sink: str) -> DataFrame:
-    rows = read_partials(spark, sink, "rows", "order_status string, rows bigint, batch_id int")
-    pairs = read_partials(spark, sink, "pairs", "order_status string, order_id string, batch_id int")
-    per_status_rows = rows.groupBy("order_status").agg(F.sum("rows").alias("rows"))
-    per_status_orders = pairs.groupBy("order_status").agg(F.countDistinct("order_id").alias("orders"))
+    per_status_rows = _merged(spark, sink, STATUS_COUNT_PARTS, "rows")
+    per_status_orders = _merged(spark, sink, STATUS_COUNT_PARTS, "pairs").groupBy("order_status").agg(
+        F.count(F.lit(1)).alias("orders")
+    )
     joined = per_status_rows.join(per_status_orders, per_status_rows["order_status"].eqNullSafe(per_status_orders["order_status"]), "left")
     return joined.select(
         per_status_rows["order_status"], F.coalesce(per_status_orders["orders"], F.lit(0)).alias("orders"),
@@ -156,16 +187,22 @@ def start_review_scores_daily(reviews: DataFrame, sink: str, checkpoint: str, av
     return start_partials(reviews, partials, sink, checkpoint, available_now, "review_scores_daily")
 
 
+REVIEW_SCORE_PARTS = {
+    "days": (
+        "review_date date, reviews bigint, score_sum bigint, scored bigint, one_star bigint, with_message bigint, batch_id bigint",
+        lambda df: df.groupBy("review_date").agg(
+            *[F.sum(c).alias(c) for c in ("reviews", "score_sum", "scored", "one_star", "with_message")]
+        ),
+    ),
+}
+
+
 def read_review_scores_daily(spark: SparkSession, sink: str) -> DataFrame:
-    parts = read_partials(
-        spark, sink, "days",
-        "review_date date, reviews bigint, score_sum bigint, scored bigint, one_star bigint, with_message bigint, batch_id int",
-    )
-    return parts.groupBy("review_date").agg(
-        F.sum("reviews").alias("reviews"),
-        F.try_divide(F.sum("score_sum"), F.sum("scored")).cast("double").alias("avg_score"),
-        F.sum("one_star").alias("one_star"),
-        F.sum("with_message").alias("with_message"),
+    days = _merged(spark, sink, REVIEW_SCORE_PARTS, "days")
+    return days.select(
+        "review_date", "reviews",
+        F.try_divide(F.col("score_sum"), F.col("scored")).cast("double").alias("avg_score"),
+        "one_star", "with_message",
     )
 
 
@@ -200,15 +237,22 @@ def start_seller_running_totals(lines: DataFrame, sink: str, checkpoint: str, av
     return start_partials(lines, partials, sink, checkpoint, available_now, "seller_running_totals")
 
 
+SELLER_TOTAL_PARTS = {
+    "sellers": (
+        "seller_id string, lines bigint, revenue double, last_deadline timestamp_ntz, batch_id bigint",
+        lambda df: df.groupBy("seller_id").agg(
+            F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue"), F.max("last_deadline").alias("last_deadline")
+        ),
+    ),
+    "pairs": ("seller_id string, order_id string, batch_id bigint", lambda df: df.distinct()),
+}
+
+
 def read_seller_running_totals(spark: SparkSession, sink: str) -> DataFrame:
-    sellers = read_partials(
-        spark, sink, "sellers", "seller_id string, lines bigint, revenue double, last_deadline timestamp_ntz, batch_id int"
-    ).groupBy("seller_id").agg(
-        F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue"), F.max("last_deadline").alias("last_deadline")
+    sellers = _merged(spark, sink, SELLER_TOTAL_PARTS, "sellers")
+    orders = _merged(spark, sink, SELLER_TOTAL_PARTS, "pairs").groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("orders")
     )
-    orders = read_partials(spark, sink, "pairs", "seller_id string, order_id string, batch_id int").groupBy(
-        "seller_id"
-    ).agg(F.countDistinct("order_id").alias("orders"))
     joined = sellers.join(orders, sellers["seller_id"].eqNullSafe(orders["seller_id"]), "left")
     return joined.select(
         sellers["seller_id"], "lines", "revenue", F.coalesce(orders["orders"], F.lit(0)).alias("orders"), "last_deadline"

@@ -2,6 +2,9 @@ import os
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
+
+from orderlake.functions import parse_timestamp
 
 from orderlake.plans.sales import table
 from orderlake.streaming import jobs as j
@@ -60,3 +63,32 @@ def test_dedup_drops_repeat_arriving_in_a_later_batch(spark, sf_small, scratch):
     j.run_to_end(j.start_dedup_orders(table_stream(spark, os.path.dirname(landing), "shop_orders", 1), sink, ckpt))
     out = spark.read.parquet(sink)
     assert out.count() == table(spark, sf_small, "shop_orders").distinct().count()
+
+
+def test_compaction_keeps_results_and_later_batches(spark, sf_small, scratch):
+    files = _split(spark, sf_small, "order_items", scratch, 4)
+    landing = os.path.join(scratch, "landing", "order_items")
+    os.makedirs(landing)
+    sink, ckpt = os.path.join(scratch, "sink"), os.path.join(scratch, "ckpt")
+
+    def run():
+        stream = table_stream(spark, os.path.dirname(landing), "order_items", 1)
+        j.run_to_end(j.start_seller_running_totals(stream, sink, ckpt))
+
+    for f in files[:2]:
+        shutil.copy(f, landing)
+    run()
+    j.compact(spark, sink, j.SELLER_TOTAL_PARTS)
+    for f in files[2:]:
+        shutil.copy(f, landing)
+    run()
+    j.compact(spark, sink, j.SELLER_TOTAL_PARTS)
+    shutil.copy(files[0], os.path.join(landing, "again.parquet"))  # a batch after the last compaction
+    run()
+    arrived = table(spark, sf_small, "order_items").unionByName(spark.read.parquet(files[0]))
+    expected = arrived.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("price").alias("revenue"),
+        F.countDistinct("order_id").alias("orders"),
+        F.max(parse_timestamp("shipping_limit_date")).alias("last_deadline"),
+    )
+    assert_frames_equal(j.read_seller_running_totals(spark, sink), expected)
