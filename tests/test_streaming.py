@@ -5,7 +5,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake.functions import parse_timestamp
-
 from orderlake.plans.sales import table
 from orderlake.streaming import jobs as j
 from orderlake.streaming.sources import table_stream
