@@ -86,6 +86,7 @@ def load_raw(spark: SparkSession, config: PipelineConfig) -> dict[str, DataFrame
     return load_catalog(
         spark, config.input_folder, config.files, config.input_format,
         schemas=retail.RAW_SCHEMAS, csv_options=config.csv_options,
+        multiline_tables=retail.MULTILINE_TABLES,
     )
 
 

@@ -107,6 +107,8 @@ CATEGORY_RENAMES = {
     "product_category_name_english": "english_category_name",
 }
 DEFAULT_PARTITION_COLUMNS = ["english_category_name"]
+# Tables whose text fields may hold line breaks (free-text review comments).
+MULTILINE_TABLES = ("order_reviews",)
 
 
 # --- one table at a time -------------------------------------------------

@@ -49,6 +49,7 @@ def load_catalog(
     prefix: str = "",
     strip: Iterable[str] = (".csv", ".parquet"),
     csv_options: Mapping[str, object] | None = None,
+    multiline_tables: Iterable[str] | None = None,
 ) -> dict[str, DataFrame]:
     """Load each file of ``files`` under ``folder`` as a named table.
 
@@ -56,7 +57,9 @@ def load_catalog(
     file.  ``schemas`` maps names to declared schemas (required for CSV).
     Reading is lazy, but the path and schema are resolved now, so a missing
     file or an unreadable header raises :class:`TableLoadError` naming the
-    table and path before any layer is written.
+    table and path before any layer is written.  With ``multiline_tables``,
+    only those tables are parsed in multi-line CSV mode (which makes each
+    file one task); the others are split across tasks.
     """
     strip = tuple(strip)
     schemas = schemas or {}
@@ -70,7 +73,10 @@ def load_catalog(
             if fmt == "csv":
                 if schema is None:
                     raise ValueError("CSV tables need a declared schema")
-                df = read_csv(spark, path, schema, **dict(csv_options or {}))
+                options = dict(csv_options or {})
+                if multiline_tables is not None:
+                    options["multi_line"] = plain in set(multiline_tables) or key in set(multiline_tables)
+                df = read_csv(spark, path, schema, **options)
             elif fmt == "parquet":
                 reader = spark.read.schema(schema) if schema is not None else spark.read
                 df = reader.parquet(path)

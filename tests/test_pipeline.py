@@ -101,3 +101,21 @@ def test_command_line_runs_the_job(spark, sf_small, scratch):
         json.dump({"paths": {"input_folder": sf_small, "output_folder": os.path.join(scratch, "lake")}}, fh)
     assert main(["--config", cfg]) == 0
     assert p.read_gold(spark, os.path.join(scratch, "lake", "gold_layer", "sales_table.parquet")).count() > 0
+
+
+def test_pipeline_from_csv_export(spark, sf_small, scratch):
+    from orderlake.sources.csv import write_csv
+    from orderlake.sources.tables import read_table
+
+    export = os.path.join(scratch, "csv")
+    for name, schema in retail.RAW_SCHEMAS.items():
+        write_csv(read_table(spark, sf_small, name, schema), os.path.join(export, f"{name}.csv"))
+    config = p.PipelineConfig(
+        input_folder=export, output_folder=os.path.join(scratch, "lake"), input_format="csv",
+        files=[f"{t}.csv" for t in retail.RAW_TABLES],
+    )
+    from_csv = p.read_gold(spark, p.run_pipeline(spark, config).gold)
+    from tests.oracle import assert_frames_equal
+    from orderlake.plans.build_steps import sales_table
+
+    assert_frames_equal(from_csv, sales_table(spark, sf_small))
