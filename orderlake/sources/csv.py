@@ -34,10 +34,70 @@ def _strict_cast(c: Column, name: str, dtype: T.DataType) -> Column:
     )
 
 
+def _text_frame(spark: SparkSession, path: str, names: list[str] | None, multi_line: bool, mode: str, encoding: str):
+    reader = spark.read
+    if names is not None:
+        reader = reader.schema(T.StructType([T.StructField(n, T.StringType(), True) for n in names]))
+    return (
+        reader.option("header", True)
+        .option("enforceSchema", False)
+        .option("inferSchema", False)
+        .option("multiLine", multi_line)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("mode", mode)
+        .option("encoding", encoding)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("nullValue", _UNQUOTED_EMPTY)
+        .option("emptyValue", "")
+        .csv(path)
+    )
+
+
+def _nulled(c: Column, tokens: tuple[str, ...]) -> Column:
+    return F.when(c.isin(list(tokens)), F.lit(None).cast("string")).otherwise(c) if tokens else c
+
+
+# Types tried, narrowest first, when a schema is inferred; dates stay text.
+INFERRED_TYPES = (T.LongType(), T.DoubleType(), T.BooleanType())
+
+
+def infer_csv_schema(
+    spark: SparkSession, path: str, null_tokens: Iterable[str] = NULL_TOKENS,
+    multi_line: bool = True, encoding: str = "UTF-8",
+) -> T.StructType:
+    """Infer column types of headed CSV after the null markers are removed.
+
+    A column is ``bigint`` if every non-null value casts to one, else
+    ``double``, else ``boolean``, else text; timestamps are left as text for
+    the timestamp parser.  The test is one aggregate over the data (counts of
+    successful casts per column), so it is a single distributed pass with a
+    one-row result.
+    """
+    raw = _text_frame(spark, path, None, multi_line, "FAILFAST", encoding)
+    tokens = tuple(null_tokens)
+    names = raw.columns
+    counts = []
+    for i, n in enumerate(names):
+        c = _nulled(F.col(f"`{n}`"), tokens)
+        counts.append(F.count(c).alias(f"n{i}"))
+        counts.extend(F.count(c.try_cast(t)).alias(f"n{i}_{j}") for j, t in enumerate(INFERRED_TYPES))
+    row = raw.agg(*counts).collect()[0]
+    fields = []
+    for i, n in enumerate(names):
+        dtype = next(
+            (t for j, t in enumerate(INFERRED_TYPES) if row[f"n{i}"] > 0 and row[f"n{i}_{j}"] == row[f"n{i}"]),
+            T.StringType(),
+        )
+        fields.append(T.StructField(n, dtype, True))
+    return T.StructType(fields)
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
-    schema: T.StructType,
+    schema: T.StructType | None = None,
     multi_line: bool = True,
     null_tokens: Iterable[str] | None = None,
     mode: str = "FAILFAST",
@@ -52,32 +112,18 @@ def read_csv(
     then each column is cast to its declared type; a value that does not
     cast fails the job.  ``mode='FAILFAST'`` rejects malformed rows; pass
     ``'PERMISSIVE'`` to pad short rows with nulls.  ``multi_line=False`` makes
-    large files splittable when no field holds a line break.
+    large files splittable when no field holds a line break.  Without a
+    ``schema`` one is inferred by :func:`infer_csv_schema`, with the common
+    null markers (``NA``, ``NULL``, ``NaN``...) as nulls unless
+    ``null_tokens`` says otherwise.
     """
-    names = [f.name for f in schema.fields]
-    text_schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
-    df = (
-        spark.read.schema(text_schema)
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("multiLine", multi_line)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", mode)
-        .option("encoding", encoding)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", _UNQUOTED_EMPTY)
-        .option("emptyValue", "")
-        .csv(path)
-    )
+    if schema is None:
+        if null_tokens is None:
+            null_tokens = NULL_TOKENS
+        schema = infer_csv_schema(spark, path, null_tokens, multi_line, encoding)
+    df = _text_frame(spark, path, [f.name for f in schema.fields], multi_line, mode, encoding)
     tokens = tuple(null_tokens) if null_tokens is not None else ()
-    cols = []
-    for f in schema.fields:
-        c = F.col(f"`{f.name}`")
-        if tokens:
-            c = F.when(c.isin(list(tokens)), F.lit(None).cast("string")).otherwise(c)
-        cols.append(_strict_cast(c, f.name, f.dataType).alias(f.name))
+    cols = [_strict_cast(_nulled(F.col(f"`{f.name}`"), tokens), f.name, f.dataType).alias(f.name) for f in schema.fields]
     return df.select(*cols)
 
 

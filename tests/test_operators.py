@@ -217,3 +217,18 @@ def test_scale_settings_size_shuffles_to_input():
     big = scale_settings(100 << 40, 8000)
     assert small["spark.sql.shuffle.partitions"] == "16"
     assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (128 << 20)
+
+
+def test_csv_schema_inference_after_null_markers(spark, scratch):
+    folder = os.path.join(scratch, "infer")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part.csv"), "w", encoding="utf-8") as fh:
+        fh.write("id,qty,price,flag,stamp,note\n")
+        fh.write("a,1,2.5,true,2021-01-01 10:00:00,NA\n")
+        fh.write("b,NA,3,false,2021-01-02,x\n")
+        fh.write("c,7,NaN,,2021-01-03 00:00:00,\n")
+    df = read_csv(spark, folder)
+    assert dict(df.dtypes) == {"id": "string", "qty": "bigint", "price": "double", "flag": "boolean",
+                               "stamp": "string", "note": "string"}
+    rows = {r.id: r for r in df.collect()}
+    assert rows["b"].qty is None and rows["c"].price is None and rows["a"].note is None and rows["c"].flag is None
