@@ -11,6 +11,8 @@ from orderlake.operators.columns import (
     title_case_columns,
 )
 from orderlake.operators.joins import bounded_broadcast, chain_join, lookup_join
+from orderlake.operators.ranking import count_strictly_below, cumulative_counts, running_max_before
+from orderlake.operators.sketches import kmv_distinct
 from orderlake.operators.topk import top_k_per_group
 
 __all__ = [
@@ -19,9 +21,13 @@ __all__ = [
     "categorize",
     "category_domain",
     "chain_join",
+    "count_strictly_below",
+    "cumulative_counts",
     "drop_columns",
+    "kmv_distinct",
     "lookup_join",
     "rename_columns",
+    "running_max_before",
     "select_columns",
     "title_case_columns",
     "to_timestamps",
