@@ -61,11 +61,39 @@ def _committed_facts(spark: SparkSession, root: str, name: str, attempts: DataFr
     return rows.join(F.broadcast(attempts.select("attempt")), "attempt", "left_semi").drop("attempt")
 
 
+def prepare_dimensions(spark: SparkSession, root: str, dimensions: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Clean the dimension tables once and write them under ``root/dimensions``.
+
+    Returns silver customers and sellers and the translated products, read
+    back from the written copy, to pass to every :func:`apply_batch` of a run
+    instead of re-cleaning whole dimension tables for each batch.
+    """
+    folder = f"{root}/dimensions/{uuid.uuid4().hex}"
+    silver = {n: retail.silver_table(n, retail.bronze_table(n, dimensions[n])) for n in DIMENSION_TABLES}
+    prepared = {
+        "customers": silver["customers"],
+        "sellers": silver["sellers"],
+        "translated_products": retail.translate_categories(silver["products"], silver["category_translation"]),
+    }
+    for name, df in prepared.items():
+        df.write.mode("errorifexists").parquet(f"{folder}/{name}")
+    return {name: spark.read.parquet(f"{folder}/{name}") for name in prepared}
+
+
+PREPARED_TABLES = ("customers", "sellers", "translated_products")
+
+
 def apply_batch(
     spark: SparkSession, root: str, batch: int, facts: Mapping[str, DataFrame], dimensions: Mapping[str, DataFrame]
 ) -> str:
-    """Apply one batch of raw fact rows to the incremental sales table at ``root``; returns its attempt id."""
-    missing = [t for t in (*FACT_TABLES, *DIMENSION_TABLES) if t not in {**facts, **dimensions}]
+    """Apply one batch of raw fact rows to the incremental sales table at ``root``; returns its attempt id.
+
+    ``dimensions`` are the raw dimension tables or, better, the output of
+    :func:`prepare_dimensions`.
+    """
+    prepared = all(t in dimensions for t in PREPARED_TABLES)
+    needed = FACT_TABLES if prepared else (*FACT_TABLES, *DIMENSION_TABLES)
+    missing = [t for t in needed if t not in {**facts, **dimensions}]
     if missing:
         raise ValueError(f"batch {batch} lacks tables {missing}")
     attempt = uuid.uuid4().hex
@@ -91,9 +119,12 @@ def apply_batch(
     for name in FACT_TABLES:
         rows = _committed_facts(spark, root, name, done).unionByName(new[name])
         raw[name] = rows.join(touched, "order_id", "left_semi")
-    for name in DIMENSION_TABLES:
-        raw[name] = dimensions[name]
+    if not prepared:
+        for name in DIMENSION_TABLES:
+            raw[name] = dimensions[name]
     silver = {n: retail.silver_table(n, retail.bronze_table(n, df)) for n, df in raw.items()}
+    if prepared:
+        silver.update({n: dimensions[n] for n in PREPARED_TABLES})
     gold = retail.stage_gold(silver).withColumn("attempt", F.lit(attempt))
     gold.write.mode("append").partitionBy("english_category_name", "attempt").parquet(f"{root}/gold")
     entry = spark.createDataFrame([(batch, attempt)], "batch bigint, attempt string")

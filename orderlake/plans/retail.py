@@ -250,14 +250,18 @@ def stage_gold(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Rows: every order x line x payment of orders with a line, a payment and a
     review, whose product is known, with order totals, mean review, seller,
-    customer and category columns.  Dimension lookups happen at their own
+    customer and category columns (``translated_products``, if given, stands
+    in for products and the translation).  Dimension lookups happen at their own
     grain before the fan-out: customers join order rows, products and sellers
     join lines.  Then one shuffle per input on ``order_id`` feeds a chain of
     merge joins that needs no further exchange.
     """
     if "aggregated_order_items" not in tables:
         tables = stage_aggregates(tables)
-    products = translate_categories(tables["products"], tables["category_translation"])
+    if "translated_products" in tables:
+        products = tables["translated_products"]
+    else:
+        products = translate_categories(tables["products"], tables["category_translation"])
     lines = attach_sellers(attach_products(tables["order_items"], products), tables["sellers"])
     orders = attach_customers(tables["shop_orders"], tables["customers"])
     payments = tables["order_payments"]

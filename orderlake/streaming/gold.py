@@ -50,6 +50,8 @@ def start_gold_append(
 def stream_gold_append(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the export into the incremental sales table and return the current table."""
     base = run_dir(spark, "stream_gold_append")
-    dims = {n: table(spark, folder, n) for n in incremental.DIMENSION_TABLES}
+    dims = incremental.prepare_dimensions(
+        spark, f"{base}/table", {n: table(spark, folder, n) for n in incremental.DIMENSION_TABLES}
+    )
     run_to_end(start_gold_append(fact_stream(spark, folder), dims, f"{base}/table", f"{base}/checkpoint"))
     return incremental.read_current(spark, f"{base}/table")

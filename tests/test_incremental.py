@@ -49,3 +49,11 @@ def test_a_batch_that_fails_midway_is_invisible_and_can_be_reapplied(spark, sf_s
     for k in range(1, len(batches)):
         incremental.apply_batch(spark, scratch, k, batches[k], dims)
     assert_same(incremental.read_current(spark, scratch), sf_small, SALES_TABLE_SQL)
+
+
+def test_prepared_dimensions_give_the_same_table(spark, sf_small, scratch):
+    batches, dims = _year_batches(spark, sf_small)
+    prepared = incremental.prepare_dimensions(spark, scratch, dims)
+    for k in range(len(batches)):
+        incremental.apply_batch(spark, scratch, k, batches[k], prepared)
+    assert_same(incremental.read_current(spark, scratch), sf_small, SALES_TABLE_SQL)
