@@ -7,7 +7,7 @@ batch ``k``:
 1. writes the batch's rows under ``facts/<table>/attempt=<id>``;
 2. recomputes the sales-table rows of every order the batch touches from all
    committed rows plus the batch (a batch can add a late line to an order of
-   an earlier month), writing them to ``gold`` partitioned by English
+   an earlier month; only attempts holding a touched order are read), writing them to ``gold`` partitioned by English
    category and then attempt, and the touched order ids to ``touched``;
 3. commits by appending ``(batch, attempt)`` to ``log``.
 
@@ -15,8 +15,8 @@ Readers use only committed attempts, and for each order only the rows of
 the latest batch that touched it, so a batch that failed half-way is never
 seen, re-applying a batch replaces its orders' rows instead of adding to
 them, and a restart resumes after the last committed batch.  Nothing is
-rewritten: the work per batch is the touched orders, plus a scan of the
-committed rows restricted to them.
+rewritten: the work per batch is the touched orders, a scan of the
+touched-id index and the fact partitions of the attempts that hold them.
 """
 
 from __future__ import annotations
@@ -61,6 +61,17 @@ def _committed_facts(spark: SparkSession, root: str, name: str, attempts: DataFr
     return rows.join(F.broadcast(attempts.select("attempt")), "attempt", "left_semi").drop("attempt")
 
 
+def _attempts_holding(spark: SparkSession, root: str, done: DataFrame, touched: DataFrame) -> DataFrame:
+    """Committed attempts that hold rows of any ``touched`` order, from the touched-id index."""
+    try:
+        index = spark.read.schema("order_id string, attempt string").parquet(f"{root}/touched")
+        index.schema
+    except Exception:
+        return spark.createDataFrame([], "attempt string")
+    committed_index = index.join(F.broadcast(done.select("attempt")), "attempt", "left_semi")
+    return committed_index.join(touched, "order_id", "left_semi").select("attempt").distinct()
+
+
 def prepare_dimensions(spark: SparkSession, root: str, dimensions: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Clean the dimension tables once and write them under ``root/dimensions``.
 
@@ -115,9 +126,13 @@ def apply_batch(
     new = {n: spark.read.schema(retail.RAW_SCHEMAS[n]).parquet(fact_paths[n]) for n in FACT_TABLES}
     touched = spark.read.schema("order_id string").parquet(touched_path)
 
+    # Earlier rows of the touched orders live only in attempts whose touched
+    # ids include them; the facts are partitioned by attempt, so only those
+    # partitions are read.
+    holding = _attempts_holding(spark, root, done, touched)
     raw = {}
     for name in FACT_TABLES:
-        rows = _committed_facts(spark, root, name, done).unionByName(new[name])
+        rows = _committed_facts(spark, root, name, holding).unionByName(new[name])
         raw[name] = rows.join(touched, "order_id", "left_semi")
     if not prepared:
         for name in DIMENSION_TABLES:
