@@ -81,7 +81,7 @@ def category_domain(df: DataFrame, col: str) -> DataFrame:
     """
     _require(df, [col], "category_domain")
     values = df.select(col).where(F.col(col).isNotNull()).distinct()
-    ranked = count_strictly_below(values, col, "ordinal")
+    ranked = count_strictly_below(values, col, "ordinal", join_back=False)
     return ranked.withColumn("ordinal", (F.col("ordinal") + 1).cast(T.IntegerType()))
 
 

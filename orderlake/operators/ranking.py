@@ -14,12 +14,14 @@ from pyspark.sql.window import Window
 
 
 def count_strictly_below(
-    df: DataFrame, value: str, out: str, descending: bool = False
+    df: DataFrame, value: str, out: str, descending: bool = False, join_back: bool = True
 ) -> DataFrame:
     """Add ``out``: the number of rows of ``df`` whose ``value`` sorts strictly first.
 
     Ties share a count.  Null values are never counted below anything and
-    get a null count.  With ``descending`` larger values sort first.
+    get a null count.  With ``descending`` larger values sort first.  With
+    ``join_back=False`` the result is one row per distinct non-null value
+    (``value, out``) instead of ``df`` with a new column.
     """
     counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     order = F.col(value).desc() if descending else F.col(value).asc()
@@ -44,7 +46,7 @@ def count_strictly_below(
     ranks = within.join(F.broadcast(offsets), "_pid").select(
         value, (F.col("_before") + F.col("_offset")).cast("bigint").alias(out)
     )
-    return df.join(ranks, value, "left")
+    return df.join(ranks, value, "left") if join_back else ranks
 
 
 def running_max_before(df: DataFrame, order: list[str], value: str, out: str) -> DataFrame:
