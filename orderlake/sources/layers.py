@@ -51,14 +51,19 @@ def write_partitioned(df: DataFrame, path: str, partition_on: Iterable[str], nam
     A null value goes to Spark's default partition folder.  The rows are
     rebalanced on the partition columns first: adaptive execution splits a
     large category over several tasks and merges small ones, so files are
-    evenly sized and no single task writes a whole hot category.
+    evenly sized and no single task writes a whole hot category.  Without
+    adaptive execution that hint would hash each category to one task, so
+    then the rows are written from the partitions they are in (more files,
+    no hot task).
     """
     cols = list(partition_on)
     missing = [c for c in cols if c not in df.columns]
     if missing:
         raise LayerWriteError(f"failed to write {name} to {path}: no partition column(s) {missing}")
+    adaptive = df.sparkSession.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true"
+    out = df.hint("rebalance", *cols) if adaptive else df
     try:
-        df.hint("rebalance", *cols).write.mode("overwrite").partitionBy(*cols).parquet(path)
+        out.write.mode("overwrite").partitionBy(*cols).parquet(path)
     except Exception as exc:
         raise LayerWriteError(f"failed to write table {name} to {path}") from exc
     return path

@@ -83,3 +83,12 @@ def test_results_ignore_partition_count(spark, sf_small):
         for q, b in zip(queries, base):
             o = q(spark, sf_small)
             assert_frames_equal(o, spark.createDataFrame(b, o.schema))
+
+
+def test_partitioned_write_without_adaptive_execution(spark, scratch):
+    from orderlake.sources.layers import write_partitioned
+
+    df = spark.range(1000).select((F.col("id") % 3).cast("string").alias("k"), "id")
+    with conf(spark, **{"spark.sql.adaptive.enabled": "false"}):
+        path = write_partitioned(df, f"{scratch}/t", ["k"])
+    assert spark.read.parquet(path).count() == 1000
