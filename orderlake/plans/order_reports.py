@@ -204,3 +204,40 @@ WITH o AS (SELECT order_id, COUNT(DISTINCT order_item_id) AS lines, MAX(order_it
            FROM order_items WHERE order_id IS NOT NULL GROUP BY order_id)
 SELECT lines, COUNT(*) AS orders, COUNT(*) FILTER (WHERE top > lines) AS max_line_orders
 FROM o GROUP BY lines"""
+
+
+# Lifecycle steps: (name, from column, to column) of the parsed order dates.
+LIFECYCLE_STEPS = (
+    ("approval", "purchased", "approved"),
+    ("handover", "approved", "carrier"),
+    ("transit", "carrier", "delivered"),
+)
+
+
+def order_lifecycle_durations(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean hours of each lifecycle step (purchase to approval, approval to carrier
+    hand-over, hand-over to delivery) per purchase month, over distinct order rows.
+
+    Each step averages the rows where both of its dates are known; ``orders``
+    counts distinct orders of the month.  Shows which step drives late deliveries.
+    """
+    rows = _parsed_distinct_orders(spark, folder).where(F.col("purchased").isNotNull())
+    steps = [
+        F.avg(seconds_between(a, b) / F.lit(3600.0)).alias(f"{name}_hours") for name, a, b in LIFECYCLE_STEPS
+    ]
+    return (
+        rows.withColumn("month_start", month_start("purchased"))
+        .groupBy("month_start")
+        .agg(F.countDistinct("order_id").alias("orders"), *steps)
+    )
+
+
+ORDER_LIFECYCLE_DURATIONS_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM shop_orders),
+r AS (SELECT order_id, {ts('order_purchase_timestamp')} AS purchased, {ts('order_approved_at')} AS approved,
+             {ts('order_delivered_carrier_date')} AS carrier, {ts('order_delivered_customer_date')} AS delivered FROM d)
+SELECT {month('purchased')} AS month_start, COUNT(DISTINCT order_id) AS orders,
+       AVG((epoch_us(approved) - epoch_us(purchased)) / 3600000000.0) AS approval_hours,
+       AVG((epoch_us(carrier) - epoch_us(approved)) / 3600000000.0) AS handover_hours,
+       AVG((epoch_us(delivered) - epoch_us(carrier)) / 3600000000.0) AS transit_hours
+FROM r WHERE purchased IS NOT NULL GROUP BY 1"""
