@@ -232,3 +232,12 @@ def test_csv_schema_inference_after_null_markers(spark, scratch):
                                "stamp": "string", "note": "string"}
     rows = {r.id: r for r in df.collect()}
     assert rows["b"].qty is None and rows["c"].price is None and rows["a"].note is None and rows["c"].flag is None
+
+
+def test_run_folders_live_under_the_shared_checkpoint_folder(spark):
+    from orderlake.session import run_dir, shared_dir
+
+    base = shared_dir(spark)
+    assert base == shared_dir(spark)
+    a, b = run_dir(spark, "job"), run_dir(spark, "job")
+    assert a != b and a.startswith(f"{base}/orderlake/job-") and b.startswith(f"{base}/orderlake/job-")
