@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import byte_bpe, decontaminate, embedding_dedup, quality_ranker, secret_scan, simhash_dedup, token_files
+from orderlake.llm import byte_bpe, decontaminate, embedding_dedup, quality_ranker, secret_scan
+from orderlake.llm import simhash_dedup, substring_dedup, suffix_dedup, token_files
 from orderlake.sources.tables import read_table
 
 TOKENIZER_DIR = os.environ.get("TOKENIZER_DIR", "")
@@ -94,3 +95,15 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Link vectors with a cosine of at least 0.95 and keep one of each group."""
     return embedding_dedup.near_duplicates(read_table(spark, folder, "embeddings"), least_cosine=0.95)
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove passages of twenty words that appeared before, and give a digest of what is left."""
+    found = substring_dedup.remove_repeated_passages(read_table(spark, folder, "documents"), window=20)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_string_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove strings of a hundred bytes that appeared before, and give a digest of what is left."""
+    found = suffix_dedup.remove_repeated_strings(read_table(spark, folder, "documents"), window=100)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
