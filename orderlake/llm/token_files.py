@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import functools
 import os
+import string
 import unicodedata
 from collections.abc import Iterable, Iterator
 
@@ -31,6 +32,8 @@ from orderlake.session import run_dir
 #: (ids in a word, bits of each), by selector.
 LAYOUTS = [(60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8), (6, 10), (5, 12), (4, 15), (3, 20), (2, 30), (1, 60)]
 BLOCK_IDS = 1 << 16
+#: ASCII marks, but for the apostrophe, which begins contractions.
+CLOSING = string.punctuation.replace("'", "")
 
 
 def pack_ids(ids: np.ndarray) -> np.ndarray:
@@ -112,8 +115,8 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.mark = self._ids([self.MARK])[0]
-        self.folded = PieceCache(self._encode_folded, 300_000)
-        self.words = PieceCache(self._encode_words, 400_000)
+        self.folded = PieceCache(self._encode_folded, 400_000)
+        self.words = PieceCache(self._encode_words, 600_000)
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
@@ -128,7 +131,7 @@ class WordEncoder:
 
         Only words for which the model does the same are folded; others stay whole.
         """
-        core = word.rstrip(".,;:!?")
+        core = word.rstrip(CLOSING)
         low = core.lower()
         if low.isalpha() and core.isalpha() and "Σ" not in core and unicodedata.is_normalized("NFC", core + low):
             return [low, word[len(core) :]] if len(core) < len(word) else [low]
