@@ -12,14 +12,13 @@ from __future__ import annotations
 
 import math
 import re
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
+from orderlake.llm.text_slices import add_from_text
 from orderlake.session import cut_lineage
 
 #: Named value after a telling name, access key, and hexadecimal string.
@@ -36,6 +35,7 @@ LEARNED = "format"
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{12,}")
 
 SPANS = "array<struct<kind:string,begin:int,end:int,value:string>>"
+ARROW_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("begin", pa.int32()), ("end", pa.int32()), ("value", pa.string())]))
 
 
 def known_secrets(text: str) -> list[tuple[str, int, int, str]]:
@@ -144,11 +144,11 @@ def learn_formats(docs: DataFrame, text_col: str = "text", max_examples: int = 4
     those with the smallest hashes, as a format needs few examples.
     """
 
-    @pandas_udf(SPANS)
-    def known(texts: pd.Series) -> pd.Series:
-        return texts.fillna("").map(known_secrets)
+    def known() -> Callable[[list[bytes]], pa.Array]:
+        return lambda texts: pa.array([known_secrets(text.decode()) for text in texts], ARROW_SPANS)
 
-    found = docs.select(F.explode(known(F.col(text_col))).alias("secret")).select("secret.kind", "secret.value").distinct()
+    found = add_from_text(docs.select(text_col), text_col, "secrets", SPANS, known)
+    found = found.select(F.explode("secrets").alias("secret")).select("secret.kind", "secret.value").distinct()
     found = cut_lineage(found)
     formats = {}
     for kind in KINDS:
@@ -177,23 +177,23 @@ def add_secrets(docs: DataFrame, formats: dict[str, FormatAutomaton], text_col:
     a column already called ``out_col`` is replaced.
     """
 
-    @pandas_udf(SPANS)
-    def find(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield texts.fillna("").map(lambda text: find_secrets(text, formats))
+    def finder() -> Callable[[list[bytes]], pa.Array]:
+        return lambda texts: pa.array([find_secrets(text.decode(), formats) for text in texts], ARROW_SPANS)
 
-    return docs.withColumn(out_col, find(F.col(text_col)))
+    return add_from_text(docs, text_col, out_col, SPANS, finder)
 
 
 def mask_secrets(docs: DataFrame, formats: dict[str, FormatAutomaton], text_col: str = "text", mask: str = "[secret]") -> DataFrame:
     """Replace every secret of ``text_col`` by ``mask``, touching or overlapping ones by a single mask."""
 
-    @pandas_udf("string")
-    def masked(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield texts.map(lambda text: text if text is None else _masked(text, find_secrets(text, formats), mask))
+    def masker() -> Callable[[list[bytes]], pa.Array]:
+        def masked(texts: list[bytes]) -> pa.Array:
+            return pa.array([_masked(text, find_secrets(text, formats), mask) for text in map(bytes.decode, texts)])
 
-    return docs.withColumn(text_col, masked(F.col(text_col)))
+        return masked
+
+    new = add_from_text(docs.withColumn("__null", F.col(text_col).isNull()), text_col, text_col, "string", masker)
+    return new.withColumn(text_col, F.when(~F.col("__null"), F.col(text_col))).select(docs.columns)
 
 
 def _masked(text: str, secrets: list[tuple[str, int, int, str]], mask: str) -> str:

@@ -11,17 +11,17 @@ is missed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import arrow_udf
 
 from orderlake.llm.buckets import block_pairs, whole_cells
 from orderlake.llm.linked import components, smallest_reachable
+from orderlake.llm.text_slices import add_from_text
 from orderlake.session import cut_lineage
 
 LOWER_CASE = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
@@ -51,16 +51,13 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     return int(np.packbits(counts * 2 > len(hashes), bitorder="little").view("<u8")[0])
 
 
-def fingerprint_column(text_col: str, shingle_words: int):
-    """The fingerprint of a text column as a signed long; null texts count as empty."""
+def add_fingerprints(docs: DataFrame, text_col: str, shingle_words: int) -> DataFrame:
+    """Add the column ``fingerprint`` as a signed long; null texts count as empty."""
 
-    @arrow_udf("long")
-    def column(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            values = [fingerprint(x.as_buffer().to_pybytes() if x.is_valid else b"", shingle_words) for x in texts]
-            yield pa.array(np.array(values, np.uint64).view(np.int64))
+    def printer() -> Callable[[list[bytes]], pa.Array]:
+        return lambda texts: pa.array(np.array([fingerprint(text, shingle_words) for text in texts], np.uint64).view(np.int64))
 
-    return column(F.col(text_col))
+    return add_from_text(docs, text_col, "fingerprint", "long", printer)
 
 
 def covering_masks(distance: int, bits: int = 64) -> list[int]:
@@ -103,9 +100,9 @@ def near_duplicates(
     without words, null ones too, share the fingerprint zero.  Null ids are
     grouped but never name a group that has other ids.  Other columns are ignored.
     """
-    prints = docs.select(F.col(id_col), fingerprint_column(text_col, shingle_words).alias("fingerprint"))
-    prints = cut_lineage(prints)
-    distinct = prints.groupBy("fingerprint").agg(F.min(id_col).alias("first_id"))
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    prints = cut_lineage(add_fingerprints(rows, "text", shingle_words).select("id", "fingerprint"))
+    distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("first_id"))
     keys = F.array(*[
         F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(m - (1 << 64) if m >> 63 else m)))
         for i, m in enumerate(covering_masks(max_distance))
@@ -119,4 +116,4 @@ def near_duplicates(
     groups = groups.select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
     least = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = groups.join(least, "component").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select(id_col, "fingerprint", "component_id")
+    return prints.join(named, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")

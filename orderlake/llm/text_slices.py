@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 SLICE_BYTES = 1 << 20
 
@@ -35,3 +38,29 @@ def _cut(batch: pa.RecordBatch, texts: pa.Array, begin: int, end: int) -> tuple[
     kind = pa.large_binary() if pa.types.is_large_string(texts.type) else pa.binary()
     raw = texts.slice(begin, end - begin).cast(kind).to_pylist()
     return batch.slice(begin, end - begin), [x or b"" for x in raw]
+
+
+def add_from_text(
+    df: DataFrame, text_col: str, out_col: str, out_type: str | DataType, make: Callable[[], Callable[[list[bytes]], pa.Array]]
+) -> DataFrame:
+    """Add ``out_col``, computed from the UTF-8 texts of ``text_col`` some at a time.
+
+    ``make`` is called once in each task and returns the function of the texts.
+    All rows and other columns are kept; a column already called ``out_col`` is
+    replaced.
+    """
+    kept = [c for c in df.columns if c != out_col]
+    rows = df.select(F.col(text_col).cast("string").alias("text"), F.struct(*kept).alias("row") if kept else F.lit(0).alias("row"))
+    schema = StructType([rows.schema["row"], StructField("new", _parsed(out_type))])
+
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compute = make()
+        for part, texts in text_slices(batches):
+            yield pa.RecordBatch.from_arrays([part.column("row"), compute(texts)], ["row", "new"])
+
+    out = rows.mapInArrow(mapped, schema)
+    return out.select(*([F.col("row").getField(c).alias(c) for c in kept]), F.col("new").alias(out_col))
+
+
+def _parsed(kind: str | DataType) -> DataType:
+    return kind if isinstance(kind, DataType) else StructType.fromDDL(f"x {kind}")["x"].dataType
