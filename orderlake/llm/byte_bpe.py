@@ -15,16 +15,17 @@ import base64
 import functools
 import heapq
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 
 from orderlake.llm.piece_cache import PieceCache
+from orderlake.llm.text_slices import add_from_text
 
 #: Splits text into contractions, words, numbers, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -76,13 +77,22 @@ class PairTable:
         return out.reshape(left.shape)
 
 
+@functools.lru_cache(maxsize=2)
+def token_bytes(vocabulary: bytes) -> dict[int, bytes]:
+    """The bytes of every token, by its rank."""
+    lines = (line.split() for line in vocabulary.splitlines() if line.strip())
+    return {int(rank): base64.b64decode(token) for token, rank in lines}
+
+
+def decode_ids(ids: bytes, vocabulary: bytes) -> bytes:
+    return b"".join(map(token_bytes(vocabulary).__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
 class BytePairCoder:
-    """Encodes texts with the ranks of a vocabulary file and decodes their ids."""
+    """Encodes texts with the ranks of a vocabulary file."""
 
     def __init__(self, vocabulary: bytes, pattern: str = SPLIT_PATTERN):
-        lines = (line.split() for line in vocabulary.splitlines() if line.strip())
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.ranks = {token: rank for rank, token in token_bytes(vocabulary).items()}
         self.pairs = {
             (self.ranks[token[:i]], self.ranks[token[i:]]): rank
             for token, rank in self.ranks.items()
@@ -92,15 +102,12 @@ class BytePairCoder:
         self.table = PairTable(self.pairs)
         self.byte_ids = np.array([self.ranks[bytes([i])] for i in range(256)], np.int32)
         self.pattern = regex.compile(pattern)
-        self.pieces = PieceCache(self._encode_pieces, 300_000)
-        self.words = PieceCache(self._encode_words, 500_000)
+        self.pieces = PieceCache(self._encode_pieces, 250_000)
+        self.words = PieceCache(self._encode_words, 400_000)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         return self.words.encode_many([self._split(text) for text in texts])
 
-    def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-
     def _split(self, text: str) -> list[str]:
         """Cut before single spaces between words, where no match of the pattern can reach across."""
         first, *rest = re.split(r"(?<=\S) (?=\S)", text) if GLUED.search(text) else text.split(" ")
@@ -202,24 +209,20 @@ def encode_column(
     """
     shared = df.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_path))
 
-    @pandas_udf("binary")
-    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def encoder() -> Callable[[list[bytes]], pa.Array]:
         coder = _coder(shared.value, pattern)
-        for batch in texts:
-            column = batch.fillna("").tolist()
-            yield pd.Series([ids for k in range(0, len(column), 1000) for ids in coder.encode(column[k : k + 1000])], dtype=object)
+        return lambda texts: pa.array(coder.encode([text.decode() for text in texts]), pa.binary())
 
-    return df.withColumn(ids_col, encode(F.col(text_col)))
+    return add_from_text(df, text_col, ids_col, "binary", encoder)
 
 
 def decode_column(df: DataFrame, vocabulary_path: str, ids_col: str = "token_ids", bytes_col: str = "decoded") -> DataFrame:
     """Add ``bytes_col``, the bytes that the ids in ``ids_col`` stand for; null ids give no bytes."""
     shared = df.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_path))
 
-    @pandas_udf("binary")
-    def decode(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        coder = _coder(shared.value, SPLIT_PATTERN)
-        for batch in ids:
-            yield pd.Series([coder.decode(x or b"") for x in batch], dtype=object)
+    @arrow_udf("binary")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in batches:
+            yield pa.array([decode_ids(x.as_py() or b"", shared.value) for x in ids], pa.binary())
 
     return df.withColumn(bytes_col, decode(F.col(ids_col)))
