@@ -3,7 +3,9 @@
 ``Window.orderBy`` with no partition sends every row to one task.  Here the
 distinct values are range-partitioned, each partition is ranked on its own,
 and the per-partition totals (one row per partition, so bounded by the
-partition count) are broadcast back as offsets.
+partition count) are broadcast back as offsets.  The partitioned rows are
+written once and read for both steps: range partitioning samples its input, so
+doing it twice could deal the rows differently.
 """
 
 from __future__ import annotations
@@ -12,6 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from orderlake.session import cut_lineage
+
+
+def _range_parted(df: DataFrame, *order) -> DataFrame:
+    """``df`` range-partitioned on ``order`` and kept so, with the partition's number as ``_pid``."""
+    return cut_lineage(df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id()))
+
 
 def count_strictly_below(
     df: DataFrame, value: str, out: str, descending: bool = False, join_back: bool = True
@@ -25,7 +34,7 @@ def count_strictly_below(
     """
     counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     order = F.col(value).desc() if descending else F.col(value).asc()
-    parted = counts.repartitionByRange(order).withColumn("_pid", F.spark_partition_id())
+    parted = _range_parted(counts, order)
     within = parted.withColumn(
         "_before",
         F.coalesce(
@@ -56,7 +65,7 @@ def running_max_before(df: DataFrame, order: list[str], value: str, out: str) ->
     running maximum, and the maxima of earlier partitions (one row per
     partition) are broadcast back.  ``order`` must be unique per row.
     """
-    parted = df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id())
+    parted = _range_parted(df, *order)
     within = parted.withColumn(
         "_before", F.max(value).over(Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
     )
@@ -81,7 +90,7 @@ def cumulative_counts(df: DataFrame, group: list[str], value: str) -> DataFrame:
     partitions (at most one row per partition and group).
     """
     counts = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_n"))
-    parted = counts.repartitionByRange(*group, value).withColumn("_pid", F.spark_partition_id())
+    parted = _range_parted(counts, *group, value)
     w = Window.partitionBy("_pid", *group).orderBy(value)
     within = parted.withColumn("_before", F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     totals = parted.groupBy("_pid", *group).agg(F.sum("_n").alias("_t"))
