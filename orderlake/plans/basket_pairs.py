@@ -1,19 +1,9 @@
 """Products bought together: unordered product pairs held by at least two orders.
 
-The plain self-join of order lines on the order id emits every pair inside
-every order, so one order holding a large share of all lines would make one
-task emit a quadratic number of pairs.  Here orders are split by their
-number of distinct products:
-
-* orders up to ``max_basket`` products emit their pairs as usual;
-* a pair seen in a small order gets its count from large orders by two
-  membership joins (is ``a`` in the order, is ``b`` in it), never by listing
-  the large order's pairs;
-* a pair held only by large orders must lie in the overlap of two of them;
-  those overlaps are found by joining large orders on shared products, and
-  every pair drawn from an overlap is already a result row.
-
-The result is exact for any ``max_basket``.
+Only products found in two or more orders can form such a pair, so the others
+go first.  The rest of each order is dealt into blocks of products, and pairs
+are formed between two blocks at a time: an order of any size spreads over as
+many tasks as it has pairs of blocks, and every pair is still formed once.
 """
 
 from __future__ import annotations
@@ -23,53 +13,23 @@ from pyspark.sql import functions as F
 
 from orderlake.plans.sales import table
 
-MAX_BASKET = 1000
-
-
-def _pairs_within(df: DataFrame, group: list[str]) -> DataFrame:
-    """``product_a < product_b`` pairs of rows sharing ``group``, with the group columns."""
-    x = df.select(*group, F.col("product_id").alias("product_a"))
-    y = df.select(*group, F.col("product_id").alias("product_b"))
-    return x.join(y, group).where(F.col("product_a") < F.col("product_b"))
+BLOCK_PRODUCTS = 200
 
 
-def _large_orders_holding(pairs: DataFrame, large: DataFrame) -> DataFrame:
-    """``product_a, product_b, n_large``: large orders holding both products of each pair."""
-    with_a = pairs.join(large.withColumnRenamed("product_id", "product_a"), "product_a")
-    both = with_a.join(large.withColumnRenamed("product_id", "product_b"), ["order_id", "product_b"], "left_semi")
-    return both.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("n_large"))
-
-
-def product_pairs(lines: DataFrame, max_basket: int = MAX_BASKET) -> DataFrame:
+def product_pairs(lines: DataFrame, block_products: int = BLOCK_PRODUCTS) -> DataFrame:
     """Exact ``product_a, product_b, orders`` for pairs held by two or more distinct orders."""
     basket = lines.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull()).select(
         "order_id", "product_id"
     ).distinct()
-    sizes = basket.groupBy("order_id").agg(F.count(F.lit(1)).alias("_k"))
-    sized = basket.join(sizes, "order_id")
-    small = sized.where(F.col("_k") <= max_basket).drop("_k")
-    large = sized.where(F.col("_k") > max_basket).drop("_k")
-
-    small_counts = _pairs_within(small, ["order_id"]).groupBy("product_a", "product_b").agg(
-        F.count(F.lit(1)).alias("n_small")
-    )
-    seen = small_counts.join(_large_orders_holding(small_counts.select("product_a", "product_b"), large),
-                             ["product_a", "product_b"], "left")
-    from_small = seen.select(
-        "product_a", "product_b", (F.col("n_small") + F.coalesce("n_large", F.lit(0))).alias("orders")
-    )
-
-    l1 = large.select(F.col("order_id").alias("o1"), "product_id")
-    l2 = large.select(F.col("order_id").alias("o2"), "product_id")
-    overlap = l1.join(l2, "product_id").where(F.col("o1") < F.col("o2"))
-    only_large = (
-        _pairs_within(overlap, ["o1", "o2"]).select("product_a", "product_b").distinct()
-        .join(small_counts.select("product_a", "product_b"), ["product_a", "product_b"], "left_anti")
-    )
-    from_large = _large_orders_holding(only_large, large).select(
-        "product_a", "product_b", F.col("n_large").alias("orders")
-    )
-    return from_small.unionByName(from_large).where(F.col("orders") >= 2)
+    shared = basket.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    basket = basket.join(shared, "product_id", "left_semi")
+    sizes = basket.groupBy("order_id").agg(F.ceil(F.count(F.lit(1)) / block_products).cast("int").alias("_blocks"))
+    sized = basket.join(sizes, "order_id").withColumn("_own", F.pmod(F.xxhash64("product_id"), F.col("_blocks")))
+    every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_blocks").cast("bigint") - 1))
+    first = sized.select("order_id", F.col("product_id").alias("product_a"), F.col("_own").alias("_a"), every.alias("_b"))
+    second = sized.select("order_id", F.col("product_id").alias("product_b"), every.alias("_a"), F.col("_own").alias("_b"))
+    pairs = first.join(second, ["order_id", "_a", "_b"]).where(F.col("product_a") < F.col("product_b"))
+    return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= 2)
 
 
 def copurchased_product_pairs(spark: SparkSession, folder: str) -> DataFrame:
