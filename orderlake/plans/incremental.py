@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlake.plans import retail
+from orderlake.sources.tables import read_if_present
 
 FACT_TABLES = ("shop_orders", "order_items", "order_payments", "order_reviews")
 DIMENSION_TABLES = ("customers", "sellers", "products", "category_translation")
@@ -38,10 +39,8 @@ LOG_SCHEMA = "batch bigint, attempt string, committed_at timestamp"
 
 def committed(spark: SparkSession, root: str) -> DataFrame:
     """``batch, attempt`` of every committed batch (the last commit of a batch wins)."""
-    try:
-        log = spark.read.schema(LOG_SCHEMA).parquet(f"{root}/log")
-        log.schema  # resolve now
-    except Exception:
+    log = read_if_present(spark, f"{root}/log", LOG_SCHEMA)
+    if log is None:
         return spark.createDataFrame([], "batch bigint, attempt string")
     return log.groupBy("batch").agg(F.max_by("attempt", F.col("committed_at")).alias("attempt"))
 
@@ -53,20 +52,16 @@ def last_committed_batch(spark: SparkSession, root: str) -> int | None:
 
 def _committed_facts(spark: SparkSession, root: str, name: str, attempts: DataFrame) -> DataFrame:
     schema = T.StructType([*retail.RAW_SCHEMAS[name].fields, T.StructField("attempt", T.StringType())])
-    try:
-        rows = spark.read.schema(schema).parquet(f"{root}/facts/{name}")
-        rows.schema
-    except Exception:
+    rows = read_if_present(spark, f"{root}/facts/{name}", schema)
+    if rows is None:
         return spark.createDataFrame([], retail.RAW_SCHEMAS[name])
     return rows.join(F.broadcast(attempts.select("attempt")), "attempt", "left_semi").drop("attempt")
 
 
 def _attempts_holding(spark: SparkSession, root: str, done: DataFrame, touched: DataFrame) -> DataFrame:
     """Committed attempts that hold rows of any ``touched`` order, from the touched-id index."""
-    try:
-        index = spark.read.schema("order_id string, attempt string").parquet(f"{root}/touched")
-        index.schema
-    except Exception:
+    index = read_if_present(spark, f"{root}/touched", "order_id string, attempt string")
+    if index is None:
         return spark.createDataFrame([], "attempt string")
     committed_index = index.join(F.broadcast(done.select("attempt")), "attempt", "left_semi")
     return committed_index.join(touched, "order_id", "left_semi").select("attempt").distinct()
@@ -151,11 +146,9 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
     """The current sales table: per order, the rows of the latest committed batch that touched it."""
     attempts = committed(spark, root)
     schema = T.StructType([*retail.GOLD_SCHEMA.fields, T.StructField("attempt", T.StringType())])
-    try:
-        gold = spark.read.schema(schema).parquet(f"{root}/gold")
-        touched = spark.read.schema("order_id string, attempt string").parquet(f"{root}/touched")
-        gold.schema, touched.schema
-    except Exception:
+    gold = read_if_present(spark, f"{root}/gold", schema)
+    touched = read_if_present(spark, f"{root}/touched", "order_id string, attempt string")
+    if gold is None or touched is None:
         return spark.createDataFrame([], retail.GOLD_SCHEMA)
     latest = (
         touched.join(F.broadcast(attempts), "attempt")

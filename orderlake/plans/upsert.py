@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from orderlake.plans import retail
 from orderlake.plans.sales import STATUS_RANK_SQL, status_rank, table
 from orderlake.session import run_dir
+from orderlake.sources.tables import read_if_present
 
 COMPACT_EVERY = 16
 LOG_SCHEMA = "seq bigint, kind string, folder string"
@@ -50,11 +51,8 @@ def latest_versions(orders: DataFrame) -> DataFrame:
 
 def _log(spark: SparkSession, path: str) -> list[tuple[int, str, str]]:
     """Committed ``(seq, kind, folder)`` entries, oldest first (one per merge or compaction)."""
-    try:
-        rows = spark.read.schema(LOG_SCHEMA).parquet(f"{path}/log").orderBy("seq").collect()
-    except Exception:
-        return []
-    return [(r.seq, r.kind, r.folder) for r in rows]
+    log = read_if_present(spark, f"{path}/log", LOG_SCHEMA)
+    return [(r.seq, r.kind, r.folder) for r in log.orderBy("seq").collect()] if log else []
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:

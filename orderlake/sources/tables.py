@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -28,6 +29,19 @@ def read_table(
     return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def read_if_present(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame | None:
+    """Read the Parquet files at ``path``, or return None if nothing was ever written there.
+
+    Every other error is raised: a table that can't be read isn't an empty one.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def catalog_key(file_name: str, prefix: str = "", strip: Iterable[str] = (".csv", ".parquet")) -> str:
     """Catalog name of a file: ``prefix`` plus its base name with every ``strip`` text removed.
 

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlake.functions.dates import parse_timestamp
 from orderlake.operators.ranking import running_max_before
 from orderlake.session import run_dir
+from orderlake.sources.tables import read_if_present
 from orderlake.streaming.rollups import run_to_end, unique_name
 from orderlake.streaming.sources import table_stream
 
@@ -57,11 +58,8 @@ def start_late_orders(
     spark = orders.sparkSession
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        try:
-            earlier = spark.read.schema("latest timestamp_ntz, batch_id bigint").parquet(f"{sink}/latest")
-            latest = earlier.where(F.col("batch_id") < batch_id).agg(F.max("latest")).collect()[0][0]
-        except Exception:
-            latest = None
+        earlier = read_if_present(spark, f"{sink}/latest", "latest timestamp_ntz, batch_id bigint")
+        latest = earlier.where(F.col("batch_id") < batch_id).agg(F.max("latest")).collect()[0][0] if earlier else None
         flag_late(batch, latest, lateness_days).write.mode("overwrite").parquet(f"{sink}/late/batch_id={batch_id}")
         batch.agg(F.max(parse_timestamp("order_purchase_timestamp")).alias("latest")).write.mode("overwrite").parquet(
             f"{sink}/latest/batch_id={batch_id}"

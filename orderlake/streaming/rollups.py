@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderlake.sources.tables import read_if_present
+
 Partials = Callable[[DataFrame], Mapping[str, DataFrame]]
 COMPACTIONS_SCHEMA = "part string, upto bigint, folder string"
 
@@ -54,22 +56,17 @@ def start_partials(
 
 
 def _marked(spark: SparkSession, sink: str) -> DataFrame:
-    try:
-        marks = spark.read.schema("batch bigint, batch_id bigint").parquet(f"{sink}/_batches")
-        marks.schema
-    except Exception:
+    marks = read_if_present(spark, f"{sink}/_batches", "batch bigint, batch_id bigint")
+    if marks is None:
         return spark.createDataFrame([], "batch_id bigint")
     return marks.select("batch_id").distinct()
 
 
 def _latest_compaction(spark: SparkSession, sink: str, part: str) -> tuple[int, str] | None:
-    try:
-        rows = (
-            spark.read.schema(COMPACTIONS_SCHEMA).parquet(f"{sink}/_compactions")
-            .where(F.col("part") == part).orderBy(F.col("upto").desc()).limit(1).collect()
-        )
-    except Exception:
+    done = read_if_present(spark, f"{sink}/_compactions", COMPACTIONS_SCHEMA)
+    if done is None:
         return None
+    rows = done.where(F.col("part") == part).orderBy(F.col("upto").desc()).limit(1).collect()
     return (rows[0].upto, rows[0].folder) if rows else None
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -18,13 +16,18 @@ def table_stream(
     ``<folder>/<name>.parquet`` if it is one, else the file ``<name>.parquet`` in ``folder``.
 
     New files added later are picked up by the next trigger; the schema is
-    declared, never inferred from the first files.
+    declared, never inferred from the first files.  The folder's own file system
+    is asked, so any storage that Spark reads will do; an absent table raises.
     """
     reader = spark.readStream.schema(schema or retail.RAW_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     base = folder.rstrip("/")
     for candidate in (f"{base}/{name}", f"{base}/{name}.parquet"):
-        if "://" not in candidate and os.path.isdir(candidate):
+        path = spark._jvm.org.apache.hadoop.fs.Path(candidate)
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        if files.exists(path) and files.getFileStatus(path).isDirectory():
             return reader.parquet(candidate)
+    if not files.exists(path):
+        raise FileNotFoundError(f"no table {name} in {folder}")
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
