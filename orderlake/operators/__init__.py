@@ -12,10 +12,11 @@ from orderlake.operators.columns import (
 )
 from orderlake.operators.joins import bounded_broadcast, chain_join, lookup_join
 from orderlake.operators.ranking import count_strictly_below, cumulative_counts, running_max_before
-from orderlake.operators.sketches import kmv_distinct
+from orderlake.operators.sketches import approx_distinct
 from orderlake.operators.topk import top_k_per_group
 
 __all__ = [
+    "approx_distinct",
     "aggregate",
     "bounded_broadcast",
     "categorize",
@@ -24,7 +25,6 @@ __all__ = [
     "count_strictly_below",
     "cumulative_counts",
     "drop_columns",
-    "kmv_distinct",
     "lookup_join",
     "rename_columns",
     "running_max_before",

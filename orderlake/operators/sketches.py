@@ -1,12 +1,4 @@
-"""Mergeable distinct-count sketch built from Spark's own operators.
-
-A k-minimum-values sketch keeps, per group, the ``k`` smallest 64-bit hashes
-of the values.  Below ``k`` distinct values it is an exact count; above, the
-estimate ``(k - 1) / h_k`` (``h_k`` the k-th smallest hash scaled to [0, 1))
-has a relative standard error of about ``1 / sqrt(k - 2)``.  The
-``row_number() <= k`` filter is planned as a partial window-group limit before
-the shuffle, so each task ships at most ``k`` hashes per group.
-"""
+"""Approximate distinct counts that merge before the shuffle."""
 
 from __future__ import annotations
 
@@ -14,22 +6,16 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-_TWO_63 = 9.223372036854775808e18
-_TWO_64 = 1.8446744073709552e19
 
+def approx_distinct(df: DataFrame, group: str | Iterable[str], value: str, out: str, log_entries: int = 15) -> DataFrame:
+    """Estimated number of distinct non-null ``value`` per group, as a double.
 
-def kmv_distinct(df: DataFrame, group: str | Iterable[str], value: str, out: str, k: int = 4096) -> DataFrame:
-    """Estimated number of distinct non-null ``value`` per group, as a double."""
+    Each task keeps a theta sketch of at most ``2 ** log_entries`` hashes per
+    group, and only sketches are shuffled.  Groups with fewer distinct values
+    are counted exactly; the standard error of larger ones is about
+    ``2 ** (-log_entries / 2)``, half a percent by default.
+    """
     keys = [group] if isinstance(group, str) else list(group)
-    hashed = (
-        df.where(F.col(value).isNotNull())
-        .select(*keys, ((F.xxhash64(value).cast("double") + F.lit(_TWO_63)) / F.lit(_TWO_64)).alias("_h"))
-        .distinct()
-    )
-    ranked = hashed.withColumn("_rn", F.row_number().over(Window.partitionBy(*keys).orderBy("_h")))
-    kept = ranked.where(F.col("_rn") <= k)
-    summary = kept.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.max("_h").alias("_hk"))
-    estimate = F.when(F.col("_n") < k, F.col("_n").cast("double")).otherwise(F.lit(float(k - 1)) / F.col("_hk"))
-    return summary.select(*keys, estimate.alias(out))
+    sketches = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(F.theta_sketch_agg(value, log_entries).alias("_sketch"))
+    return sketches.select(*keys, F.theta_sketch_estimate("_sketch").cast("double").alias(out))

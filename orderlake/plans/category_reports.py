@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.dates import week_start
 from orderlake.operators.joins import lookup_join
 from orderlake.operators.ranking import cumulative_counts
-from orderlake.operators.sketches import kmv_distinct
+from orderlake.operators.sketches import approx_distinct
 from orderlake.operators.topk import top_k_per_group
 from orderlake.plans.sales import (
     CATEGORIES_CTE,
@@ -225,16 +225,11 @@ SELECT a.*, f.avg_freight FROM a LEFT JOIN f
   ON f.english_category_name IS NOT DISTINCT FROM a.english_category_name"""
 
 
-def approx_distinct_buyers_per_category(spark: SparkSession, folder: str, k: int = 4096) -> DataFrame:
-    """Estimated distinct buyers per English category with a k-minimum-values sketch.
-
-    Exact for categories with fewer than ``k`` buyers; above that the relative
-    standard error is about ``1 / sqrt(k)`` (1.6% at the default).  Each task
-    ships at most ``k`` buyer hashes per category, whatever its line count.
-    """
+def approx_distinct_buyers_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct buyers per English category, from one small sketch per task and category."""
     buyers = order_buyers(table(spark, folder, "shop_orders"), table(spark, folder, "customers"))
     with_buyer = categorized_lines(spark, folder).select("order_id", "english_category_name").join(buyers, "order_id")
-    return kmv_distinct(with_buyer, "english_category_name", "customer_unique_id", "approx_buyers", k)
+    return approx_distinct(with_buyer, "english_category_name", "customer_unique_id", "approx_buyers")
 
 
 def approx_price_quantiles_per_category(

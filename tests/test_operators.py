@@ -21,7 +21,7 @@ from orderlake.operators import (
 )
 from orderlake.operators.columns import is_categorical
 from orderlake.operators.ranking import count_strictly_below, cumulative_counts, running_max_before
-from orderlake.operators.sketches import kmv_distinct
+from orderlake.operators.sketches import approx_distinct
 from orderlake.sources.csv import read_csv, write_csv
 from orderlake.sources.layers import read_partition, write_partitioned
 
@@ -169,12 +169,25 @@ def test_running_max_before_matches_brute_force(spark):
         assert got[i] == (max(vals[:i]) if i else None)
 
 
-def test_kmv_exact_below_k_and_close_above(spark):
+def test_running_max_over_many_partitions(spark):
+    rows = spark.range(1_000_000).select(F.col("id").alias("pos"), F.pmod(F.xxhash64("id"), F.lit(10**9)).alias("v"))
+    settings = {"spark.sql.exchange.reuse": "false", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for reuse in (True, False):
+        for key, value in ({} if reuse else settings).items():
+            spark.conf.set(key, value)
+        got = running_max_before(rows, ["pos"], "v", "m").select("pos", "v", "m").orderBy("pos").toPandas()
+        for key in settings:
+            spark.conf.unset(key)
+        assert len(got) == 1_000_000
+        assert (got.m[1:].to_numpy() == got.v.cummax()[:-1].to_numpy()).all()
+
+
+def test_distinct_sketch_is_exact_for_small_groups_and_close_for_large_ones(spark):
     small = spark.createDataFrame([("a", f"u{i % 7}") for i in range(50)] + [("b", "x")], "g string, u string")
-    assert {r.g: r.e for r in kmv_distinct(small, "g", "u", "e").collect()} == {"a": 7.0, "b": 1.0}
-    big = spark.range(40000).select(F.lit("g").alias("g"), (F.col("id") % 20000).cast("string").alias("u"))
-    est = kmv_distinct(big, "g", "u", "e", k=1024).collect()[0].e
-    assert abs(est - 20000) / 20000 < 0.15
+    assert {r.g: r.e for r in approx_distinct(small, "g", "u", "e").collect()} == {"a": 7.0, "b": 1.0}
+    big = spark.range(900_000).select((F.col("id") % 3).alias("g"), (F.col("id") % 450_000).cast("string").alias("u"))
+    found = approx_distinct(big, "g", "u", "e").collect()
+    assert len(found) == 3 and all(abs(r.e - 150_000) / 150_000 < 0.05 for r in found)
 
 
 def test_csv_round_trip_and_rejection(spark, scratch):
