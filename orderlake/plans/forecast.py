@@ -85,7 +85,8 @@ def forecast_backtest(spark: SparkSession, folder: str, test_weeks: int = 4) ->
     """
     feats = weekly_features(weekly_lines(spark, folder)).where(F.col("active") & F.col("units").isNotNull())
     feats = cut_lineage(feats)
-    weeks = [r[0] for r in feats.where(F.col("units") > 0).select("week_start").distinct().orderBy(F.col("week_start").desc()).limit(test_weeks).collect()]
+    sold = weekly_lines(spark, folder).where(F.col("week_start").isNotNull()).select("week_start").distinct()
+    weeks = [r[0] for r in sold.orderBy(F.col("week_start").desc()).limit(test_weeks).collect()]
     results = []
     for week in sorted(weeks):
         scored = fit_and_forecast(feats.where(F.col("week_start") < F.lit(week)), feats.where(F.col("week_start") == F.lit(week)))

@@ -74,7 +74,9 @@ def validate_export(spark: SparkSession, folder: str, out: str) -> ValidationRes
     extra_copies = lines.where((F.size(failed) == 0) & (F.col("_copies") > 1)).select(
         *item_cols, F.array(F.lit("repeated_row")).alias("failed_checks"), (F.col("_copies") - 1).alias("copies")
     )
-    failing.unionByName(extra_copies).write.mode("overwrite").parquet(quarantine_path)
+    # every failing row is written as often as the export holds it
+    quarantined = failing.unionByName(extra_copies).withColumn("copies", F.explode(F.array_repeat("copies", F.col("copies").cast("int"))))
+    quarantined.drop("copies").write.mode("overwrite").parquet(quarantine_path)
 
     line_counts = lines.agg(
         *[F.sum(F.when(F.col(c), F.col("_copies"))).alias(c) for c in LINE_CHECKS],

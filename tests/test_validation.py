@@ -14,8 +14,7 @@ def test_quarantine_and_passing_account_for_every_line(spark, sf_small, scratch)
     passing = spark.read.parquet(result.passing_path)
     quarantine = spark.read.parquet(result.quarantine_path)
     total = table(spark, sf_small, "order_items").count()
-    quarantined = quarantine.agg(F.sum("copies")).collect()[0][0] or 0
-    assert passing.count() + quarantined == total
+    assert passing.count() + quarantine.count() == total
     assert passing.where(F.col("order_id").isNull() | F.col("freight_value").isNull()).count() == 0
     assert passing.count() == passing.distinct().count()
 
@@ -54,7 +53,7 @@ def test_quarantined_checks_match_brute_force(spark, sf_small, scratch):
     got = {}
     for r in spark.read.parquet(result.quarantine_path).collect():
         key = tuple(None if x != x else x for x in (r[c] for c in cols))
-        got[key] = (sorted(r.failed_checks), r.copies)
+        got[key] = (sorted(r.failed_checks), got.get(key, (None, 0))[1] + 1)
     norm = lambda d: {tuple("NaN" if x is None else x for x in k): val for k, val in d.items()}
     assert len(expected) > 0
     assert norm(got) == norm(expected)
