@@ -6,7 +6,7 @@ piece only about once per worker; everything else is a dictionary look-up.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Hashable
 
 
 class PieceCache:
@@ -18,13 +18,13 @@ class PieceCache:
     of text changes.  Results never depend on what the cache holds.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], max_entries: int = 500_000):
+    def __init__(self, encode: Callable[[list], list[bytes]], max_entries: int = 500_000):
         self._encode = encode
         self._max = max_entries
-        self._known: dict[str, bytes] = {}
+        self._known: dict[Hashable, bytes] = {}
         self._overflow = 0
 
-    def encode_many(self, texts: list[list[str]]) -> list[bytes]:
+    def encode_many(self, texts: list[list]) -> list[bytes]:
         """The joined encoding of every list of pieces."""
         missing = list(set().union(*texts).difference(self._known)) if texts else []
         table = self._known
@@ -43,9 +43,9 @@ class PieceCache:
 class _Layered(dict):
     """``fresh`` pieces first, then the long-lived table."""
 
-    def __init__(self, base: dict[str, bytes], fresh: dict[str, bytes]):
+    def __init__(self, base: dict[Hashable, bytes], fresh: dict[Hashable, bytes]):
         super().__init__(fresh)
         self._base = base
 
-    def __missing__(self, piece: str) -> bytes:
+    def __missing__(self, piece: Hashable) -> bytes:
         return self._base[piece]

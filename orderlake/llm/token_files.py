@@ -47,8 +47,8 @@ def pack_ids(ids: np.ndarray) -> np.ndarray:
     widest, reach = width.copy(), 1
     for s in range(len(LAYOUTS) - 1, -1, -1):
         count = LAYOUTS[s][0]
-        while reach < count:  # widest[i] covers ids[i : i + reach]
-            step = min(reach, count - reach)
+        while reach < min(count, n):  # widest[i] covers ids[i : i + reach]
+            step = min(reach, count - reach, n - reach)
             widest[: n - step] = np.maximum(widest[: n - step], widest[step:])
             reach += step
         selector[widest <= s] = s
@@ -118,12 +118,15 @@ class WordEncoder:
         self.folded = PieceCache(self._encode_folded, 400_000)
         self.words = PieceCache(self._encode_words, 600_000)
 
-    def encode(self, texts: Iterable[str]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
+    def encode(self, texts: Iterable[bytes]) -> list[bytes]:
+        """Ids of each UTF-8 text as little-endian unsigned 32-bit integers.
+
+        Texts are cut at ASCII white space only, which every model takes as such.
+        """
         return self.words.encode_many([text.split() for text in texts])
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        return self.folded.encode_many([self._fold(word) for word in words])
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        return self.folded.encode_many([self._fold(word.decode()) for word in words])
 
     @staticmethod
     def _fold(word: str) -> list[str]:
@@ -192,7 +195,7 @@ def write_token_table(
         encoder, shard = _encoder(model.value), TaskContext.get().partitionId()
         end, written = int(end_id).to_bytes(4, "little"), 0
         for part, texts in text_slices(batches, max_bytes=2 << 20):
-            coded = [ids + end for ids in encoder.encode([x.decode() for x in texts])]
+            coded = [ids + end for ids in encoder.encode(texts)]
             packed, offsets = pack_blocks(np.frombuffer(b"".join(coded), "<u4"))
             lengths = [len(ids) // 4 for ids in coded]
             names = ["shard", "shard_offset", "n_ids", "doc_ids", "doc_lengths", "block_offsets", "packed"]
