@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.stored import stored
+from orderlake.llm.stored import discard, stored
 from orderlake.llm.text_slices import text_slices
 
 BASE = 0x9E3779B97F4A7C15
@@ -113,7 +113,8 @@ def window_paths(units: Units, window: int, gram: int) -> dict[str, np.ndarray]:
 def repeated_paths(docs: DataFrame, units: Callable[[list[bytes]], Units], window: int, gram: int) -> DataFrame:
     """Paths of ``docs`` (id, text) that repeat an earlier one, and paths to be looked at window by window.
 
-    Columns: id, part, start, count, lead, anchor and ``open``.  ``part`` tells
+    Columns: id, part, start, count, lead, ``paths`` (how many share the anchor) and
+    ``open``.  ``part`` tells
     texts apart that share an id.  All windows of a path that isn't open start
     earlier elsewhere.  An open path is the first of its kind, but another path
     has the same anchor.  Paths that can't repeat are left out.
@@ -143,7 +144,10 @@ def repeated_paths(docs: DataFrame, units: Callable[[list[bytes]], Units], windo
     firsts = firsts.join(branching, "anchor", "left")
     marked = found.join(firsts, ["anchor", "path"]).withColumn("open", place == F.col("first"))
     marked = marked.where("not open or paths is not null")
-    return stored(marked.select("id", "part", "start", "count", "lead", "anchor", "paths", "open"), "repeated-paths")
+    repeated = stored(marked.select("id", "part", "start", "count", "lead", "paths", "open"), "repeated-paths")
+    discard(shared)
+    discard(found)
+    return repeated
 
 
 def with_paths(docs: DataFrame, paths: DataFrame) -> DataFrame:

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 
 from orderlake.session import run_dir
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to a new shared folder and return the copy.
@@ -25,4 +29,12 @@ def stored(df: DataFrame, job: str) -> DataFrame:
             spark.conf.unset(SHUFFLE_CLEANUP)
         else:
             spark.conf.set(SHUFFLE_CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(path)
+    copy = spark.read.schema(df.schema).parquet(path)
+    _folders[copy] = path
+    return copy
+
+
+def discard(table: DataFrame) -> None:
+    """Delete the folder behind a table that :func:`stored` returned, once nothing reads it any more."""
+    spark, path = table.sparkSession, table.sparkSession._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

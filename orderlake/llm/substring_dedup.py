@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.repeats import covered, repeated_paths, with_paths, word_units
-from orderlake.llm.stored import stored
+from orderlake.llm.stored import discard, stored
 from orderlake.llm.text_slices import text_slices
 
 GRAM_WORDS = 6
@@ -72,6 +72,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     id_type = rows.schema["id"].dataType.simpleString()
     paths = repeated_paths(rows, word_units, window, min(GRAM_WORDS, window))
     held = stored(with_paths(rows, paths.select("id", "part", "start", "count", "open")), "texts-with-paths")
+    discard(paths)
 
     edges = held.where(F.exists("paths", lambda p: p["open"])).mapInArrow(
         lambda batches: _open_windows(batches, window), f"id {id_type}, part long, start long, digest binary"

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.buckets import whole_cells
 from orderlake.llm.repeats import byte_units, covered, repeated_paths, with_paths
-from orderlake.llm.stored import stored
+from orderlake.llm.stored import discard, stored
 from orderlake.llm.text_slices import text_slices
 
 GRAM_BYTES = 20
@@ -131,7 +131,8 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
     paths = repeated_paths(rows, byte_units, window, gram)
-    held = stored(with_paths(rows, paths.drop("anchor")), "texts-with-paths")
+    held = stored(with_paths(rows, paths), "texts-with-paths")
+    discard(paths)
 
     schema = f"id {id_type}, part long, start long, lead binary, stretch binary"
     open_ = held.where(F.exists("paths", lambda p: p["open"]))
