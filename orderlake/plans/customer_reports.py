@@ -3,8 +3,9 @@ histories, cohorts, RFM scores, prices by state and product popularity by city."
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from orderlake.functions.dates import month_start, parse_timestamp
 from orderlake.operators.ranking import cumulative_counts
@@ -24,6 +25,7 @@ from orderlake.plans.sales import (
     table,
 )
 from orderlake.plans.sqltext import month, ts
+from orderlake.session import cut_lineage
 
 
 def review_score_by_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,6 +160,8 @@ def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
     A score is ``1 + floor(5 * worse / persons)``, where ``worse`` counts the
     persons with a strictly worse value; the counts come from running totals
     over range-partitioned distinct values, never one window over everyone.
+    Scores rise with the value, so the smallest value of each score says it all:
+    people are scored by these few steps, without a join on values most share.
     """
     per_order = _buyer_orders(spark, folder).join(_order_payments_total(spark, folder), "order_id", "left")
     latest = table(spark, folder, "shop_orders").agg(F.max(parse_timestamp("order_purchase_timestamp"))).scalar()
@@ -167,6 +171,7 @@ def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
              F.coalesce(F.sum("paid"), F.lit(0.0)).alias("monetary"))
         .withColumn("recency_days", F.floor(F.timestamp_diff("SECOND", F.col("last"), latest) / 86400).cast("int"))
     )
+    persons = cut_lineage(persons)  # amounts summed twice could differ in their last digit
     # One long table of (person, metric, value) ranked per metric in a single
     # range-partitioned pass; recency is negated so that smaller is worse for all three.
     metrics = F.explode(F.array(
@@ -174,16 +179,18 @@ def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
         F.struct(F.lit("f").alias("metric"), F.col("frequency").cast("double").alias("v")),
         F.struct(F.lit("m").alias("metric"), F.col("monetary").cast("double").alias("v")),
     ))
-    long = persons.select("customer_unique_id", metrics.alias("x")).select("customer_unique_id", "x.metric", "x.v")
-    ranks = cumulative_counts(long.where(F.col("v").isNotNull()), ["metric"], "v")
-    scored = long.join(ranks, ["metric", "v"], "left").withColumn(
-        "score", (F.lit(1) + F.floor(F.lit(5) * F.col("below") / F.col("n"))).cast("int")
-    )
-    per_person = scored.groupBy("customer_unique_id").agg(
-        *[F.max(F.when(F.col("metric") == m, F.col("score"))).alias(f"{m}_score") for m in ("r", "f", "m")]
-    )
-    return persons.join(per_person, "customer_unique_id").select(
-        "customer_unique_id", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score",
+    ranks = cumulative_counts(persons.select(metrics.alias("x")).select("x.*").where("v is not null"), ["metric"], "v")
+    score = (F.lit(1) + F.floor(F.lit(5) * F.col("below") / F.col("n"))).cast("int").alias("score")
+    steps = ranks.groupBy("metric", score).agg(F.min("v").alias("v"))
+    steps = sorted(steps.collect(), key=lambda s: -s["score"])  # five for each metric at most
+
+    def scored(metric: str, value: Column) -> Column:
+        reached = [F.when(value >= s["v"], s["score"]) for s in steps if s["metric"] == metric]
+        return F.coalesce(*reached, F.lit(None).cast("int")).alias(f"{metric}_score")
+
+    return persons.select(
+        "customer_unique_id", "recency_days", "frequency", "monetary",
+        scored("r", -F.col("recency_days")), scored("f", F.col("frequency")), scored("m", F.col("monetary")),
     )
 
 
@@ -225,6 +232,44 @@ SELECT ost.customer_state, {month('sl.purchased_at')} AS month_start, COUNT(*) A
 FROM sl LEFT JOIN ost USING (order_id) GROUP BY 1, 2"""
 
 
+def price_volume_relation_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """How monthly changes in mean price and in volume go together in each customer state.
+
+    A step is two consecutive months with sales.  The correlation over a
+    state's steps is null with fewer than three, or if a change never varies.
+    """
+    orders = table(spark, folder, "shop_orders")
+    lines = sales_lines(table(spark, folder, "order_items"), orders).where("purchased_at is not null")
+    monthly = (
+        lines.join(order_states(orders, table(spark, folder, "customers")), "order_id")
+        .groupBy("customer_state", month_start("purchased_at").alias("month"))
+        .agg(F.count(F.lit(1)).alias("volume"), F.avg("price").alias("price"))
+    )
+    before = F.lag(F.struct("month", "volume", "price")).over(Window.partitionBy("customer_state").orderBy("month"))
+    paired = monthly.withColumn("before", before)
+    is_step = (F.add_months("before.month", 1) == F.col("month")) & (F.col("before.price") != 0)
+    change = lambda c: F.when(is_step, (F.col(c) - F.col(f"before.{c}")) / F.col(f"before.{c}")).alias(f"{c}_change")
+    changes = paired.select("customer_state", change("price"), change("volume"))
+    varies = lambda c: F.min(c) < F.max(c)
+    related = (F.count("price_change") >= 3) & varies("price_change") & varies("volume_change")
+    spread = F.stddev_pop("price_change") * F.stddev_pop("volume_change")
+    return changes.groupBy("customer_state").agg(
+        F.count("price_change").alias("steps"),
+        F.when(related, F.try_divide(F.covar_pop("price_change", "volume_change"), spread)).alias("price_volume_corr"),
+    )
+
+
+PRICE_VOLUME_RELATION_BY_STATE_SQL = f"""
+WITH {SALES_LINES_CTE}, {ORDER_STATES_CTE},
+m AS (SELECT ost.customer_state, {month('sl.purchased_at')} AS month, COUNT(*) AS volume, AVG(sl.price) AS price
+      FROM sl JOIN ost USING (order_id) WHERE sl.purchased_at IS NOT NULL GROUP BY 1, 2),
+s AS (SELECT a.customer_state, (b.price - a.price) / a.price AS dp, (b.volume - a.volume) / a.volume AS dv
+      FROM m a JOIN m b ON a.customer_state = b.customer_state AND b.month = a.month + INTERVAL 1 MONTH WHERE a.price <> 0)
+SELECT x.customer_state, COUNT(s.dp) AS steps,
+       CASE WHEN COUNT(s.dp) >= 3 AND MIN(s.dp) < MAX(s.dp) AND MIN(s.dv) < MAX(s.dv) THEN corr(s.dp, s.dv) END AS price_volume_corr
+FROM (SELECT DISTINCT customer_state FROM m) x LEFT JOIN s USING (customer_state) GROUP BY 1"""
+
+
 def product_popularity_by_city(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` products bought in the most orders per customer state and title-cased city."""
     orders = table(spark, folder, "shop_orders")

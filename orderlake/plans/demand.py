@@ -22,27 +22,27 @@ def weekly_lines(spark: SparkSession, folder: str) -> DataFrame:
     return lines.withColumn("week_start", week_start("purchased_at")).where(F.col("week_start").isNotNull())
 
 
-def dense_weekly_units(lines: DataFrame, extra_weeks: int = 0) -> DataFrame:
-    """``product_id, week_start, units, revenue`` from each product's first week to the
+def dense_weekly_units(lines: DataFrame, extra_weeks: int = 0, key: str = "product_id") -> DataFrame:
+    """``key, week_start, units, revenue`` from each product's (or other ``key``'s) first week to the
     last week holding any line (plus ``extra_weeks`` future weeks with null units).
 
     The grid is generated per product with ``sequence``/``explode`` up to the
     last week, a scalar subquery, so its size is the output's size.
     """
-    weekly = lines.groupBy("product_id", "week_start").agg(
+    weekly = lines.groupBy(key, "week_start").agg(
         F.count(F.lit(1)).alias("units"), F.sum("price").alias("revenue")
     )
     last = lines.agg(F.max("week_start")).scalar()
-    first = weekly.groupBy("product_id").agg(F.min("week_start").alias("first"))
+    first = weekly.groupBy(key).agg(F.min("week_start").alias("first"))
     grid = first.select(
-        "product_id", "first",
+        key, "first",
         F.explode(F.sequence("first", F.date_add(last, 7 * extra_weeks), _week())).alias("week_start"),
         last.alias("last_week"),
     )
-    dense = grid.join(weekly, ["product_id", "week_start"], "left")
+    dense = grid.join(weekly, [key, "week_start"], "left")
     in_range = F.col("week_start") <= F.col("last_week")
     return dense.select(
-        "product_id", "week_start", "first", "last_week",
+        key, "week_start", "first", "last_week",
         F.when(in_range, F.coalesce("units", F.lit(0))).cast("bigint").alias("units"),
         F.when(in_range, F.coalesce("revenue", F.lit(0.0))).alias("revenue"),
     )

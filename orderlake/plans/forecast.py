@@ -1,23 +1,24 @@
-"""Next-week unit forecasts per product, and a backtest against the four-week mean.
-
-Features are built with windows over each product's dense weekly series
-(lagged units, trailing means, weeks with sales, series age, calendar and
-the product's category share), and a gradient-boosted tree model with
-absolute loss is trained on every active product-week with Spark ML.
-Absolute loss targets the median, which suits sparse weekly demand and the
-mean absolute error used to score the forecasts.
+"""Next-week unit forecasts per product and per English category, and backtests
+against the four-week mean.
+
+Features are built with windows over each dense weekly series.  The forecast is
+a linear regression, with Spark ML, on the mean of the trailing 13 weeks.  Its
+squared loss aims at the mean, so forecasts add up to what a shop sells; a loss
+that aims at the median forecasts next to nothing for products sold now and then.
 """
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from orderlake.plans.demand import dense_weekly_units, weekly_lines
-from orderlake.plans.sales import SALES_LINES_CTE
+from orderlake.plans.sales import SALES_LINES_CTE, product_categories, table
 from orderlake.plans.sqltext import week
 from orderlake.session import cut_lineage
 
@@ -25,20 +26,20 @@ ACTIVE_WEEKS = 13
 FEATURES = ["lag1", "lag2", "lag3", "lag4", "mean4", "mean13", "sold13", "age", "week_of_year", "month"]
 
 
-def weekly_features(lines: DataFrame) -> DataFrame:
-    """Per product and week (one week past the data included): features known before that week.
+def weekly_features(lines: DataFrame, key: str = "product_id") -> DataFrame:
+    """Per product, or other ``key``, and week (one week past the data included): features known before that week.
 
     ``units`` is the week's actual units (null for the future week);
     ``active`` is true when the product sold in the 13 weeks before.
     """
-    dense = dense_weekly_units(lines, extra_weeks=1)
-    w = Window.partitionBy("product_id").orderBy("week_start")
+    dense = dense_weekly_units(lines, extra_weeks=1, key=key)
+    w = Window.partitionBy(key).orderBy("week_start")
 
     def trailing(n: int, col):
         return F.coalesce(F.sum(col).over(w.rowsBetween(-n, -1)), F.lit(0))
 
     feats = dense.select(
-        "product_id", "week_start", "units", "last_week",
+        key, "week_start", "units", "last_week",
         *[F.coalesce(F.lag("units", i).over(w), F.lit(0)).cast("double").alias(f"lag{i}") for i in (1, 2, 3, 4)],
         (trailing(4, "units") / F.lit(4.0)).alias("mean4"),
         (trailing(ACTIVE_WEEKS, "units") / F.lit(float(ACTIVE_WEEKS))).alias("mean13"),
@@ -50,25 +51,24 @@ def weekly_features(lines: DataFrame) -> DataFrame:
     return feats.withColumn("active", F.col("sold13") > 0)
 
 
-def _model(max_iter: int = 30, max_depth: int = 4, seed: int = 7) -> GBTRegressor:
-    return GBTRegressor(
-        featuresCol="features", labelCol="label", lossType="absolute", maxIter=max_iter, maxDepth=max_depth,
-        stepSize=0.2, seed=seed,
-    )
-
-
 def _assemble(df: DataFrame) -> DataFrame:
-    return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(df)
+    return VectorAssembler(inputCols=["mean13"], outputCol="features").transform(df)
 
 
 def fit_and_forecast(train: DataFrame, score: DataFrame) -> DataFrame:
     """Train on ``train`` rows (features and ``units``) and forecast ``score`` rows (>= 0)."""
     labelled = _assemble(train.where(F.col("units").isNotNull())).withColumn("label", F.col("units").cast("double"))
-    model = _model().fit(labelled)
+    model = LinearRegression(featuresCol="features", labelCol="label", solver="normal").fit(labelled)
     scored = model.transform(_assemble(score))
     return scored.withColumn("forecast_units", F.greatest(F.col("prediction"), F.lit(0.0))).drop("features", "prediction")
 
 
+def last_weeks(lines: DataFrame, n: int) -> list[date]:
+    """The last ``n`` weeks that hold any of ``lines``, in order."""
+    sold = lines.select("week_start").distinct().orderBy(F.col("week_start").desc()).limit(n)
+    return sorted(row["week_start"] for row in sold.collect())
+
+
 def next_week_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast units in the week after the data ends for every product sold in the last 13 weeks."""
     feats = cut_lineage(weekly_features(weekly_lines(spark, folder)).where(F.col("active")))
@@ -85,10 +85,8 @@ def forecast_backtest(spark: SparkSession, folder: str, test_weeks: int = 4) ->
     """
     feats = weekly_features(weekly_lines(spark, folder)).where(F.col("active") & F.col("units").isNotNull())
     feats = cut_lineage(feats)
-    sold = weekly_lines(spark, folder).where(F.col("week_start").isNotNull()).select("week_start").distinct()
-    weeks = [r[0] for r in sold.orderBy(F.col("week_start").desc()).limit(test_weeks).collect()]
     results = []
-    for week in sorted(weeks):
+    for week in last_weeks(weekly_lines(spark, folder), test_weeks):
         scored = fit_and_forecast(feats.where(F.col("week_start") < F.lit(week)), feats.where(F.col("week_start") == F.lit(week)))
         results.append(
             scored.agg(
@@ -104,6 +102,30 @@ def forecast_backtest(spark: SparkSession, folder: str, test_weeks: int = 4) ->
     return out
 
 
+def weekly_category_forecast(spark: SparkSession, folder: str, test_weeks: int = 4) -> DataFrame:
+    """Units per English category in the last ``test_weeks`` weeks with sales and the week after them.
+
+    Each week is forecast from the weeks before it, for every category sold in
+    the 13 weeks before, next to the mean of the four weeks before and the actual
+    units, which are null for the coming week.  Lines without an English
+    category form the null category.
+    """
+    categories = product_categories(table(spark, folder, "products"), table(spark, folder, "category_translation"))
+    lines = weekly_lines(spark, folder)
+    weeks = last_weeks(lines, test_weeks)
+    # within a struct, a null category is a group like any other
+    filed = lines.join(categories, "product_id", "left").withColumn("category", F.struct("english_category_name"))
+    feats = cut_lineage(weekly_features(filed, "category").where("active"))
+    out = feats.withColumn("forecast_units", F.lit(0.0)).where("false")
+    for week in [*weeks, *[last + timedelta(days=7) for last in weeks[-1:]]]:
+        scored = fit_and_forecast(feats.where(F.col("week_start") < F.lit(week)), feats.where(F.col("week_start") == F.lit(week)))
+        out = out.unionByName(scored)
+    return out.select(
+        "category.english_category_name", "week_start", F.col("units").alias("actual_units"),
+        F.col("mean4").alias("baseline_units"), "forecast_units",
+    )
+
+
 def weekly_product_features(spark: SparkSession, folder: str) -> DataFrame:
     """The modelling table behind the forecasts: per product and week (through the
     week after the data), the week's units and the features known before it."""

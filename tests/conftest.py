@@ -40,6 +40,11 @@ def sf_mid() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def sf_large() -> str:
+    return os.path.join(data_root(), "sf0.1")
+
+
 @pytest.fixture()
 def scratch(tmp_path) -> str:
     return str(tmp_path)

@@ -55,6 +55,34 @@ def test_backtest_model_not_worse_than_baseline(spark, sf_mid):
     assert out.mae_model.mean() <= out.mae_baseline.mean()
 
 
+def test_category_forecast_beats_the_recent_mean_and_adds_up(spark, sf_large):
+    out = fc.weekly_category_forecast(spark, sf_large).toPandas()
+    assert not out.duplicated(["english_category_name", "week_start"]).any()
+    assert out.english_category_name.isna().any() and (out.forecast_units >= 0).all()
+    past = out[out.actual_units.notna()]
+    assert past.week_start.nunique() == 4 and out.week_start.nunique() == 5
+    lines = weekly_lines(spark, sf_large).where(F.col("week_start").isin(past.week_start.unique().tolist())).count()
+    assert past.actual_units.sum() <= lines <= past.actual_units.sum() * 1.05  # some weeks are a category's first
+    error = lambda column: (past[column] - past.actual_units).abs().mean()
+    assert error("forecast_units") <= error("baseline_units")
+    assert abs(past.forecast_units.sum() / past.actual_units.sum() - 1) <= 0.25
+
+
+def test_nine_in_ten_orders_arrive_within_the_promise(spark, sf_large):
+    out = m.delivery_promise_days(spark, sf_large).toPandas()
+    assert len(out) >= 1000 and out.order_id.is_unique and (out.promised_days >= 0).all()
+    assert 0.87 <= (out.delivery_days <= out.promised_days).mean() <= 0.93
+    known = duck(sf_large).sql("""
+        SELECT quantile_cont(epoch(d - p) / 86400, 0.9) FROM (
+          SELECT MIN(CAST(order_purchase_timestamp AS TIMESTAMP)) AS p, MAX(CAST(order_delivered_customer_date AS TIMESTAMP)) AS d
+          FROM shop_orders WHERE order_status = 'delivered' AND order_delivered_customer_date <> '' GROUP BY order_id)
+        WHERE p < TIMESTAMP '2023-07-01'
+    """).fetchall()[0][0]
+    early = lambda promised: promised - out.delivery_days
+    cost = lambda promised: np.where(early(promised) > 0, 0.1 * early(promised), -0.9 * early(promised)).mean()
+    assert cost(out.promised_days) < cost(known)
+
+
 def test_segments_cover_every_buyer(spark, sf_mid):
     seg = m.customer_segments_kmeans(spark, sf_mid)
     buyers = duck(sf_mid).sql(

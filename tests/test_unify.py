@@ -33,3 +33,15 @@ def test_union_over_countries(spark, sf_small):
     assert set(out) == set(retail.RAW_TABLES)
     items = out["order_items"]
     assert items.where("country = 'A'").count() == items.where("country = 'B'").count() == tables["order_items"].count()
+
+
+def test_countries_with_the_same_ids_keep_their_own_sales(spark, sf_small):
+    from orderlake.plans.build_steps import sales_table
+    from orderlake.plans.countries import build_by_country
+    from orderlake.plans.sales import table
+    from tests.oracle import assert_frames_equal
+
+    tables = {n: table(spark, sf_small, n) for n in retail.RAW_TABLES}
+    both = build_by_country({"A": tables, "B": tables})
+    for country in "AB":
+        assert_frames_equal(both.where(f"country = '{country}'").drop("country"), sales_table(spark, sf_small))
