@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlake.plans import retail
+from orderlake.sources.layers import balanced
 from orderlake.sources.tables import read_if_present
 
 FACT_TABLES = ("shop_orders", "order_items", "order_payments", "order_reviews")
@@ -136,7 +137,7 @@ def apply_batch(
     if prepared:
         silver.update({n: dimensions[n] for n in PREPARED_TABLES})
     gold = retail.stage_gold(silver).withColumn("attempt", F.lit(attempt))
-    gold.write.mode("append").partitionBy("english_category_name", "attempt").parquet(f"{root}/gold")
+    balanced(gold, ["english_category_name"]).write.mode("append").partitionBy("english_category_name", "attempt").parquet(f"{root}/gold")
     entry = spark.createDataFrame([(batch, attempt)], "batch bigint, attempt string")
     entry.withColumn("committed_at", F.current_timestamp()).write.mode("append").parquet(f"{root}/log")
     return attempt

@@ -45,6 +45,12 @@ def read_layer_table(spark: SparkSession, folder: str, key: str, suffix: str) ->
     return spark.read.parquet(layer_path(folder, key, suffix))
 
 
+def balanced(df: DataFrame, cols: Iterable[str]) -> DataFrame:
+    """``df`` rebalanced on partition columns if adaptive execution can split a large value over several tasks."""
+    adaptive = df.sparkSession.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true"
+    return df.hint("rebalance", *cols) if adaptive else df
+
+
 def write_partitioned(df: DataFrame, path: str, partition_on: Iterable[str], name: str = "table") -> str:
     """Write ``df`` to ``path`` partitioned by column values, replacing an earlier copy.
 
@@ -60,10 +66,8 @@ def write_partitioned(df: DataFrame, path: str, partition_on: Iterable[str], nam
     missing = [c for c in cols if c not in df.columns]
     if missing:
         raise LayerWriteError(f"failed to write {name} to {path}: no partition column(s) {missing}")
-    adaptive = df.sparkSession.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true"
-    out = df.hint("rebalance", *cols) if adaptive else df
     try:
-        out.write.mode("overwrite").partitionBy(*cols).parquet(path)
+        balanced(df, cols).write.mode("overwrite").partitionBy(*cols).parquet(path)
     except Exception as exc:
         raise LayerWriteError(f"failed to write table {name} to {path}") from exc
     return path

@@ -39,8 +39,12 @@ def start_gold_append(
     spark = stream.sparkSession
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        facts = {n: batch.where(F.col("_table") == n).select(f"{n}.*") for n in incremental.FACT_TABLES}
-        incremental.apply_batch(spark, root, batch_id, facts, dimensions)
+        batch.persist()  # read from the stream once, not once for each table
+        try:
+            facts = {n: batch.where(F.col("_table") == n).select(f"{n}.*") for n in incremental.FACT_TABLES}
+            incremental.apply_batch(spark, root, batch_id, facts, dimensions)
+        finally:
+            batch.unpersist()
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

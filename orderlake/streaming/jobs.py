@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlake.functions.dates import parse_timestamp
 from orderlake.plans.sales import purchase_times, table
 from orderlake.plans.sqltext import ts
-from orderlake.session import run_dir
+from orderlake.session import cut_lineage, run_dir
 from orderlake.streaming.rollups import compact_partials, read_partials, run_to_end, start_partials, unique_name
 from orderlake.streaming.sources import table_stream
 
@@ -50,8 +50,9 @@ def start_daily_revenue(
 
     ``orders`` is the static order export; each line is dated by its order's
     earliest purchase time, and lines of unknown or null orders are left out.
+    The days are worked out once, when the stream starts.
     """
-    days = purchase_times(orders).select("order_id", F.col("purchased_at").cast("date").alias("purchase_date"))
+    days = cut_lineage(purchase_times(orders).select("order_id", F.col("purchased_at").cast("date").alias("purchase_date")))
 
     def partials(batch: DataFrame):
         per_day = batch.join(days, "order_id").groupBy("purchase_date").agg(
