@@ -1,9 +1,11 @@
 """Near-duplicate vectors by spherical k-means cells and blocked cosine products.
 
 Cells come from k-means on the unit sphere.  A vector lives in the cell of its
-nearest centre and also visits every cell whose border is so close that a
-near-duplicate may live beyond it.  Vectors are compared within cells only, by
-matrix products in double precision.
+nearest centre and also visits every cell whose border is at most half as far
+as near-duplicates can be from each other.  Of two near-duplicates on different
+sides of a border, one is that close to it, so they always meet in a cell where
+one of them lives.  Vectors are compared there, by matrix products in double
+precision.
 """
 
 from __future__ import annotations
@@ -15,13 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.buckets import block_pairs, whole_cells
+from orderlake.llm.buckets import whole_cells
 from orderlake.llm.linked import components, smallest_reachable
 from orderlake.session import cut_lineage
 
 BLOCK_ROWS = 2048
 VECTORS_PER_CELL = 500
 MAX_CELLS = 4096
+#: Allowance for the last digits of cosines with centres.
+ROUNDING = 1e-7
 
 
 def spherical_centres(vectors: np.ndarray, cells: int, rounds: int = 12, seed: int = 1) -> np.ndarray:
@@ -44,21 +48,65 @@ def _unit(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _visits(batches: Iterator[pa.RecordBatch], centres: np.ndarray, margin: float) -> Iterator[pa.RecordBatch]:
-    apart = np.linalg.norm(centres[:, None] - centres[None], axis=2)
+    """A row for each cell that a vector lives in or visits.
+
+    ``home`` is the cell it lives in, and ``visits`` has a bit for each cell, given only there.
+    """
     for batch in batches:
         for k in range(0, batch.num_rows, 1024):
             part = batch.slice(k, 1024)
             near = _unit(part.column("vector")) @ centres.T
             home = near.argmax(axis=1)
             best = near[np.arange(len(near)), home]
-            row, cell = np.nonzero(best[:, None] - near <= margin * apart[home])
-            lives = pa.array(home[row] == cell)
+            apart = np.sqrt(np.maximum(0, 2 - 2 * centres[home] @ centres.T))
+            visits = best[:, None] - near <= margin * apart + ROUNDING
+            row, cell = np.nonzero(visits)
+            lives = home[row] == cell
+            bits = pa.array([bits.tobytes() for bits in np.packbits(visits, axis=1)], pa.binary())
+            bits = bits.take(pa.array(row, mask=~lives))
             taken = part.take(pa.array(row))
-            yield pa.RecordBatch.from_arrays([pa.array(cell), lives, *taken.columns], ["bucket", "lives", *taken.schema.names])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(cell), pa.array(home[row]), bits, *taken.columns], ["bucket", "home", "visits", *taken.schema.names]
+            )
+
+
+def _deal(placed: DataFrame, block_rows: int) -> DataFrame:
+    """Give rows a column ``cell`` so that each vector meets all others of the cell it lives in, in blocks.
+
+    Those who live in a bucket and its visitors are dealt into blocks of about
+    ``block_rows`` each.  Every two blocks, or a block with itself, are a cell,
+    but visitors don't meet each other.  ``side`` is a row's block, negative for visitors.
+    """
+    lives = F.col("home") == F.col("bucket")
+    sizes = placed.groupBy("bucket").agg(F.count_if(lives).alias("living"), F.count_if(~lives).alias("visiting"))
+    sizes = sizes.where("living > 0 and living + visiting > 1").select(
+        "bucket", *[F.ceil(F.col(n) / block_rows).cast("int").alias(n) for n in ("living", "visiting")]
+    )
+    dealt = placed.join(sizes, "bucket")
+    block = lambda n: F.pmod(F.xxhash64("first_id"), F.col(n)).cast("int")
+    dealt = dealt.withColumn("side", F.when(lives, block("living")).otherwise(-1 - block("visiting")))
+    others = F.when(lives, F.sequence(-F.col("visiting"), F.col("living") - 1)).otherwise(F.sequence(F.lit(0), F.col("living") - 1))
+    paired = dealt.withColumn("other", F.explode(others))
+    return paired.withColumn("cell", F.xxhash64("bucket", F.least("side", "other"), F.greatest("side", "other")))
+
+
+def _counted_here(group: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Which pairs of a living vector and any other count in this cell.
+
+    Two that visit each other's cells meet twice, and count in the lower cell.
+    """
+    home, bucket = group["home"].to_numpy()[right], group["bucket"][0].as_py()
+    counted = home >= bucket
+    lower = np.flatnonzero(~counted)
+    if len(lower):
+        there, where = np.unique(left[lower], return_inverse=True)
+        bits = np.frombuffer(b"".join(group["visits"].take(pa.array(there)).to_pylist()), np.uint8).reshape(len(there), -1)
+        counted[lower] = bits[where, home[lower] >> 3] >> (7 - (home[lower] & 7)) & 1 == 0
+    return counted
 
 
 def _compare(batches: Iterator[pa.RecordBatch], least_cosine: float) -> Iterator[pa.RecordBatch]:
-    """For each vector that lives in a cell: its links there, and a vector it is joined to."""
+    """For each vector of a cell with links: those that count there, and a vector it is joined to."""
     for table in whole_cells(batches):
         cells = table["cell"].to_numpy()
         edges = [0, *(np.flatnonzero(cells[1:] != cells[:-1]) + 1).tolist(), len(cells)]
@@ -67,19 +115,25 @@ def _compare(batches: Iterator[pa.RecordBatch], least_cosine: float) -> Iterator
             vectors, side = _unit(group["vector"]), group["side"].to_numpy()
             copies, first = group["copies"].to_numpy(), group["first_id"]
             links, labels = np.zeros(len(side), np.int64), np.arange(len(side))
-            two_blocks = side.min() != side.max()
-            for k in range(0, len(side), 1024):
-                near = vectors[k : k + 1024] @ vectors.T >= least_cosine
-                near[np.arange(len(near)), np.arange(k, k + len(near))] = False
-                if two_blocks:
-                    near &= side[k : k + 1024, None] != side
-                links[k : k + 1024] = near @ copies
-                left, right = np.nonzero(near)
-                labels = smallest_reachable(len(side), left + k, right, labels)
-            kept = pa.array(np.flatnonzero(links > 0))
-            counted = np.where(group["lives"].to_numpy(), links, 0)
+            # a block meets itself, or the one on the higher side, where vectors live, meets the other
+            one_block = side.min() == side.max()
+            living = np.flatnonzero(side == side.max())
+            others = living if one_block else np.flatnonzero(side != side.max())
+            if side.max() < 0:
+                continue
+            for k in range(0, len(living), 1024):
+                left, right = np.nonzero(vectors[living[k : k + 1024]] @ vectors[others].T >= least_cosine)
+                left, right = living[left + k], others[right]
+                if one_block:
+                    left, right = left[left < right], right[left < right]
+                labels = smallest_reachable(len(side), left, right, labels)
+                counted = _counted_here(group, left, right)
+                np.add.at(links, left[counted], copies[right[counted]])
+                np.add.at(links, right[counted], copies[left[counted]])
+            sizes = np.bincount(labels, minlength=len(side))
+            kept = np.flatnonzero(sizes[labels] > 1)
             yield pa.RecordBatch.from_arrays(
-                [first.take(kept).combine_chunks(), first.take(pa.array(labels)).take(kept).combine_chunks(), pa.array(counted).take(kept)],
+                [first.take(pa.array(kept)).combine_chunks(), first.take(pa.array(labels[kept])).combine_chunks(), pa.array(links[kept])],
                 ["first_id", "joined_id", "links"],
             )
 
@@ -89,7 +143,6 @@ def near_duplicates(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     least_cosine: float = 0.95,
-    spread: float = 3.0,
     max_sample: int = 20_000,
 ) -> DataFrame:
     """Every vector with its number of links and the smallest id in its group.
@@ -102,10 +155,8 @@ def near_duplicates(
     are linked.  Other columns are ignored.
 
     Centres are fitted on at most ``max_sample`` distinct vectors, those with the
-    smallest hashes; all vectors are compared.  A vector visits cells whose border
-    is within ``spread`` standard deviations of the step that a random
-    near-duplicate takes towards it, so about one pair in a thousand at the very
-    threshold may be missed, and closer pairs practically never.
+    smallest hashes; they only decide how much work there is, as every link is
+    found with any centres.
     """
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -124,13 +175,13 @@ def near_duplicates(
         centres = spherical_centres(_unit(sample), min(MAX_CELLS, len(sample), max(1, total // VECTORS_PER_CELL)))
     else:
         centres = np.ones((1, 1))
-    margin = spread * float(np.sqrt(2 - 2 * least_cosine)) / np.sqrt(centres.shape[1])
+    margin = float(np.sqrt(2 - 2 * least_cosine)) / 2
     id_type, item_type = distinct.schema["first_id"].dataType.simpleString(), distinct.schema["vector"].dataType.simpleString()
     placed = distinct.mapInArrow(
         lambda batches: _visits(batches, centres, margin),
-        f"bucket long, lives boolean, vector {item_type}, first_id {id_type}, copies long",
+        f"bucket long, home long, visits binary, vector {item_type}, first_id {id_type}, copies long",
     )
-    cells = block_pairs(placed, "bucket", "first_id", BLOCK_ROWS).select("cell", "side", "lives", "vector", "first_id", "copies")
+    cells = _deal(placed, BLOCK_ROWS).drop("other", "living", "visiting")
     found = cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(
         lambda batches: _compare(batches, least_cosine), f"first_id {id_type}, joined_id {id_type}, links long"
     )

@@ -33,5 +33,18 @@ def test_links_match_all_pairs(spark, monkeypatch, block_rows):
     assert len(links) > 100 and len(got) == len(rows)
 
 
+def test_vectors_that_vary_in_few_directions(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "VECTORS_PER_CELL", 20)
+    rng = np.random.default_rng(7)
+    base = rng.normal(size=(1500, 8))
+    near = base + rng.normal(size=base.shape) * 0.27
+    vectors = np.concatenate([base, near]) @ rng.normal(size=(8, 256))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    degree = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r.n_links for r in embedding_dedup.near_duplicates(df).collect()}
+    assert degree.sum() > 1000 and got == dict(enumerate(degree.tolist()))
+
+
 def test_empty_table(spark):
     assert embedding_dedup.near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
