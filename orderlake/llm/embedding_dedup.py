@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,12 +48,20 @@ def _unit(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _visits(batches: Iterator[pa.RecordBatch], centres: np.ndarray, margin: float) -> Iterator[pa.RecordBatch]:
-    """A row for each cell that a vector lives in or visits.
+def _by_length(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
+    lengths = pc.list_value_length(batch.column("vector"))
+    for length in pc.unique(lengths).to_pylist():
+        yield length, batch.filter(pc.equal(lengths, length))
 
-    ``home`` is the cell it lives in, and ``visits`` has a bit for each cell, given only there.
+
+def _visits(batches: Iterator[pa.RecordBatch], fitted: dict[int, np.ndarray], margin: float) -> Iterator[pa.RecordBatch]:
+    """A row for each cell that a vector lives in or visits, among those for its length.
+
+    ``home`` is the cell it lives in, and ``visits`` has a bit for each cell, given
+    only there.  Lengths without ``fitted`` centres have a single cell.
     """
-    for batch in batches:
+    for length, batch in (part for batch in batches for part in _by_length(batch)):
+        centres = fitted.get(length, np.eye(1, length))
         for k in range(0, batch.num_rows, 1024):
             part = batch.slice(k, 1024)
             near = _unit(part.column("vector")) @ centres.T
@@ -66,7 +75,8 @@ def _visits(batches: Iterator[pa.RecordBatch], centres: np.ndarray, margin: floa
             bits = bits.take(pa.array(row, mask=~lives))
             taken = part.take(pa.array(row))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(cell), pa.array(home[row]), bits, *taken.columns], ["bucket", "home", "visits", *taken.schema.names]
+                [pa.array(np.full(len(row), length)), pa.array(cell), pa.array(home[row]), bits, *taken.columns],
+                ["length", "bucket", "home", "visits", *taken.schema.names],
             )
 
 
@@ -78,16 +88,16 @@ def _deal(placed: DataFrame, block_rows: int) -> DataFrame:
     but visitors don't meet each other.  ``side`` is a row's block, negative for visitors.
     """
     lives = F.col("home") == F.col("bucket")
-    sizes = placed.groupBy("bucket").agg(F.count_if(lives).alias("living"), F.count_if(~lives).alias("visiting"))
+    sizes = placed.groupBy("length", "bucket").agg(F.count_if(lives).alias("living"), F.count_if(~lives).alias("visiting"))
     sizes = sizes.where("living > 0 and living + visiting > 1").select(
-        "bucket", *[F.ceil(F.col(n) / block_rows).cast("int").alias(n) for n in ("living", "visiting")]
+        "length", "bucket", *[F.ceil(F.col(n) / block_rows).cast("int").alias(n) for n in ("living", "visiting")]
     )
-    dealt = placed.join(sizes, "bucket")
+    dealt = placed.join(sizes, ["length", "bucket"])
     block = lambda n: F.pmod(F.xxhash64("first_id"), F.col(n)).cast("int")
     dealt = dealt.withColumn("side", F.when(lives, block("living")).otherwise(-1 - block("visiting")))
     others = F.when(lives, F.sequence(-F.col("visiting"), F.col("living") - 1)).otherwise(F.sequence(F.lit(0), F.col("living") - 1))
     paired = dealt.withColumn("other", F.explode(others))
-    return paired.withColumn("cell", F.xxhash64("bucket", F.least("side", "other"), F.greatest("side", "other")))
+    return paired.withColumn("cell", F.xxhash64("length", "bucket", F.least("side", "other"), F.greatest("side", "other")))
 
 
 def _counted_here(group: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -151,10 +161,10 @@ def near_duplicates(
     representative for each group, for every input row.  Vectors whose cosine is
     at least ``least_cosine`` are linked, and links join up groups.  Vectors that
     are null, empty, zero or hold null or non-finite components link with
-    nothing, like those of another length than most.  Rows that repeat a vector
-    are linked.  Other columns are ignored.
+    nothing, and others only with those of their length.  Rows that repeat a
+    vector are linked.  Other columns are ignored.
 
-    Centres are fitted on at most ``max_sample`` distinct vectors, those with the
+    Centres are fitted on at most ``max_sample`` distinct vectors of a length, those with the
     smallest hashes; they only decide how much work there is, as every link is
     found with any centres.
     """
@@ -162,24 +172,21 @@ def near_duplicates(
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = F.coalesce(finite & F.exists("vector", lambda x: x != 0), F.lit(False))
     rows = rows.withColumn("usable", usable)
-    lengths = rows.where("usable").groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    length = lengths["n"] if lengths else 0
-    rows = rows.withColumn("usable", F.col("usable") & (F.size("vector") == length))
     distinct = rows.where("usable").groupBy("vector").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
     # ids may be null or repeated, so a hash of the vector tells distinct ones apart
     distinct = cut_lineage(distinct.withColumn("first_id", F.struct("first_id", F.xxhash64("vector").alias("hash"))))
 
-    total = distinct.count()
-    sample = distinct.orderBy(F.col("first_id.hash")).limit(max_sample).select("vector").toArrow()["vector"] if total else None
-    if total:
-        centres = spherical_centres(_unit(sample), min(MAX_CELLS, len(sample), max(1, total // VECTORS_PER_CELL)))
-    else:
-        centres = np.ones((1, 1))
+    fitted = {}
+    lengths = distinct.groupBy(F.size("vector").alias("length")).count()
+    for length, total in lengths.where(F.col("count") >= 2 * VECTORS_PER_CELL).collect():
+        same = distinct.where(F.size("vector") == length)
+        sample = same.orderBy(F.col("first_id.hash")).limit(max_sample).select("vector").toArrow()["vector"]
+        fitted[length] = spherical_centres(_unit(sample), min(MAX_CELLS, len(sample), total // VECTORS_PER_CELL))
     margin = float(np.sqrt(2 - 2 * least_cosine)) / 2
     id_type, item_type = distinct.schema["first_id"].dataType.simpleString(), distinct.schema["vector"].dataType.simpleString()
     placed = distinct.mapInArrow(
-        lambda batches: _visits(batches, centres, margin),
-        f"bucket long, home long, visits binary, vector {item_type}, first_id {id_type}, copies long",
+        lambda batches: _visits(batches, fitted, margin),
+        f"length long, bucket long, home long, visits binary, vector {item_type}, first_id {id_type}, copies long",
     )
     cells = _deal(placed, BLOCK_ROWS).drop("other", "living", "visiting")
     found = cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(

@@ -46,5 +46,17 @@ def test_vectors_that_vary_in_few_directions(spark, monkeypatch):
     assert degree.sum() > 1000 and got == dict(enumerate(degree.tolist()))
 
 
+def test_each_length_is_compared(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "VECTORS_PER_CELL", 20)
+    rng = np.random.default_rng(2)
+    vectors = [v for n, size in ((60, 8), (50, 12), (3, 5)) for v in rng.normal(size=(n, size)).tolist()]
+    vectors += [[x * 1.01 + 0.01 for x in v] for v in vectors]
+    df = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    unit = [np.array(v) / np.linalg.norm(v) for v in vectors]
+    degree = [sum(len(a) == len(b) and a @ b >= 0.95 for b in unit) - 1 for a in unit]
+    got = {r.vec_id: r.n_links for r in embedding_dedup.near_duplicates(df).collect()}
+    assert min(degree) >= 1 and got == dict(enumerate(degree))
+
+
 def test_empty_table(spark):
     assert embedding_dedup.near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
