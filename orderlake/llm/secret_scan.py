@@ -32,7 +32,10 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 SHORTEST_VALUE, SHORTEST_ACCESS = 12, 18
 #: Kind of the findings that only the learned formats make.
 LEARNED = "format"
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{12,}")
+#: Words of the signs that named credentials may hold; a full stop around them is the sentence's.
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-][A-Za-z0-9+/_.=-]{10,}[A-Za-z0-9+/_=-]")
+#: What full stops part in a word.
+PIECE = re.compile(r"[A-Za-z0-9+/_=-]{12,}")
 
 SPANS = "array<struct<kind:string,begin:int,end:int,value:string>>"
 ARROW_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("begin", pa.int32()), ("end", pa.int32()), ("value", pa.string())]))
@@ -159,14 +162,19 @@ def learn_formats(docs: DataFrame, text_col: str = "text", max_examples: int = 4
 
 
 def find_secrets(text: str, formats: dict[str, FormatAutomaton]) -> list[tuple[str, int, int, str]]:
-    """Known secrets of a text, and the words outside them that a learned format accepts."""
+    """Known secrets of a text, and the words outside them that a learned format accepts, whole or else in pieces."""
     known = known_secrets(text)
-    learned = [
-        (LEARNED, *m.span(), m[0])
-        for m in CANDIDATE.finditer(text)
-        if not any(begin < m.end() and m.start() < end for _, begin, end, _ in known)
-        and any(automaton.accepts(m[0]) for automaton in formats.values())
-    ]
+
+    def accepted(word: re.Match[str]) -> bool:
+        apart = not any(begin < word.end() and word.start() < end for _, begin, end, _ in known)
+        return apart and any(automaton.accepts(word[0]) for automaton in formats.values())
+
+    learned = []
+    for word in CANDIDATE.finditer(text) if formats else ():
+        if accepted(word):
+            learned.append((LEARNED, *word.span(), word[0]))
+        elif "." in word[0]:
+            learned += [(LEARNED, *m.span(), m[0]) for m in PIECE.finditer(text, *word.span()) if accepted(m)]
     return sorted(known + learned, key=lambda x: (x[1], (*KINDS, LEARNED).index(x[0])))
 
 
