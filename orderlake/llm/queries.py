@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import byte_bpe, decontaminate, embedding_dedup, quality_ranker, secret_scan
+from orderlake.llm import byte_bpe, decontaminate, embedding_dedup, language_id, quality_ranker, secret_scan
 from orderlake.llm import simhash_dedup, substring_dedup, suffix_dedup, token_files
 from orderlake.sources.tables import read_table
 
@@ -107,3 +107,12 @@ def repeated_string_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Remove strings of a hundred bytes that appeared before, and give a digest of what is left."""
     found = suffix_dedup.remove_repeated_strings(read_table(spark, folder, "documents"), window=100)
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell every document's language by n-grams learned from three quarters of the labelled documents."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language_id.learn_languages(docs, learn_from=~held_out)
+    told = language_id.add_language(docs.select("doc_id", "text"), model, out_col="language")
+    return told.select("doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score")
