@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +25,8 @@ from orderlake.llm.text_slices import text_slices
 
 BASE = 0x9E3779B97F4A7C15
 BYTE_CODES = np.random.default_rng(11).integers(0, 1 << 63, 256, dtype=np.uint64)
+#: Bytes of the longest words that are coded by sums of powers.
+SHORT_WORD = 64
 IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _powers: dict[int, np.ndarray] = {}
 
@@ -73,12 +76,19 @@ def byte_units(texts: list[bytes]) -> Units:
 
 
 def word_units(texts: list[bytes]) -> Units:
-    """Words between ASCII white space, coded by their bytes."""
+    """Words between ASCII white space, coded by their bytes.
+
+    Sums of powers tell short words apart, but regular patterns in long ones can
+    cancel out, so those are hashed one by one.
+    """
     raw = np.frombuffer(b" " + b" ".join(texts) + b" ", np.uint8)
     change = np.flatnonzero(np.diff(IS_SPACE[raw].view(np.int8))) + 1
     begin, end = change[::2], change[1::2]
     offsets = np.cumsum([0, *[len(text) + 1 for text in texts]])
-    return Units(RunHashes(BYTE_CODES[raw]).of(begin, end), np.searchsorted(begin, offsets))
+    codes = RunHashes(BYTE_CODES[raw]).of(begin, end)
+    for i in np.flatnonzero(end - begin > SHORT_WORD).tolist():
+        codes[i] = xxhash.xxh3_64_intdigest(raw[begin[i] : end[i]].tobytes())
+    return Units(codes, np.searchsorted(begin, offsets))
 
 
 def _sliding_minimum(values: np.ndarray, size: int) -> np.ndarray:

@@ -56,6 +56,14 @@ def test_bytes_match_a_full_search(spark, monkeypatch, most):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == expected
 
 
+def test_long_patterned_words_stay_apart(spark):
+    pattern = "".join("ab"[i.bit_count() % 2] for i in range(1024))
+    swapped = pattern.translate(str.maketrans("ab", "ba"))
+    rest = " ".join(f"word{i}" for i in range(19))
+    got = remove_repeated_passages(documents(spark, [f"{pattern} {rest}", f"{swapped} {rest}"]), window=20).collect()
+    assert [r.n_removed for r in got] == [0, 0]
+
+
 def test_repeated_rows_and_ids(spark):
     text = " ".join(f"word{i}" for i in range(30))
     docs = documents(spark, [text, text, "other " + text]).withColumn("path", F.lit(1))
