@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
 from orderlake.llm.buckets import whole_cells
 from orderlake.llm.repeats import byte_units, covered, repeated_paths, with_paths
@@ -54,18 +55,17 @@ def equal_strings(raw: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
 
 
 def _stretches(batches: Iterator[pa.RecordBatch], window: int, gram: int, crowded: bool) -> Iterator[pa.RecordBatch]:
-    """Open paths of the texts as stretches with their leading gram; crowded ones as single strings."""
+    """The paths of the texts as stretches with their leading gram; crowded ones as single strings."""
     for rows, texts in text_slices(batches):
         doc, start, lead, stretch = [], [], [], []
         for i, (text, paths) in enumerate(zip(texts, rows.column("paths").to_pylist())):
-            for p in paths or ():
-                if p["open"] and (p["paths"] > MAX_STRETCHES) == crowded:
-                    begin, count = p["start"], p["count"]
-                    for k, n in ((begin + j, 1) for j in range(count)) if crowded else ((begin, count),):
-                        doc.append(i)
-                        start.append(k)
-                        lead.append(text[begin + p["lead"] : begin + p["lead"] + gram])
-                        stretch.append(text[k : k + n + window - 1])
+            for p in paths:
+                begin, count = p["start"], p["count"]
+                for k, n in ((begin + j, 1) for j in range(count)) if crowded else ((begin, count),):
+                    doc.append(i)
+                    start.append(k)
+                    lead.append(text[begin + p["lead"] : begin + p["lead"] + gram])
+                    stretch.append(text[k : k + n + window - 1])
         taken = pa.array(doc, pa.int64())
         columns = [rows.column("id").take(taken), rows.column("part").take(taken), pa.array(start, pa.int64()), pa.array(lead, pa.binary()), pa.array(stretch, pa.binary())]
         yield pa.RecordBatch.from_arrays(columns, ["id", "part", "start", "lead", "stretch"])
@@ -99,21 +99,11 @@ def _repeats(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
             yield pa.RecordBatch.from_arrays([*columns, pa.array(starts), pa.array(count)], ["id", "part", "start", "count"])
 
 
-def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    for rows, texts in text_slices(batches):
-        out: list[tuple[int, int, int, bytes]] = []
-        for text, paths, runs in zip(texts, rows.column("paths").to_pylist(), rows.column("runs").to_pylist()):
-            found = [(p["start"], p["count"]) for p in paths or () if not p["open"]] + [(r["start"], r["count"]) for r in runs or ()]
-            if found:
-                gone = covered(len(text), *np.array(found).T, window)
-                spans = int(np.count_nonzero(np.diff(gone.view(np.int8), prepend=0) == 1))
-                kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
-                out.append((len(text), len(text) - len(kept), spans, kept))
-            else:
-                out.append((len(text), 0, 0, text))
-        size, removed, spans, kept = zip(*out)
-        columns = [rows.column("id"), *(pa.array(x, pa.int64()) for x in (size, removed, spans)), pa.array(kept, pa.binary())]
-        yield pa.RecordBatch.from_arrays(columns, ["id", "n_bytes", "n_removed", "n_spans", "kept"])
+def _cut(text: bytes, paths: list[dict], runs: list[dict], window: int) -> dict[str, int | bytes]:
+    gone = covered(len(text), *np.array([(run["start"], run["count"]) for run in [*paths, *runs]]).T, window)
+    kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
+    spans = int(np.count_nonzero(np.diff(gone.view(np.int8), prepend=0) == 1))
+    return {"n_removed": len(text) - len(kept), "n_spans": spans, "kept": kept}
 
 
 def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 100) -> DataFrame:
@@ -135,13 +125,16 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     discard(paths)
 
     schema = f"id {id_type}, part long, start long, lead binary, stretch binary"
-    open_ = held.where(F.exists("paths", lambda p: p["open"]))
-    bucketed = open_.mapInArrow(lambda batches: _stretches(batches, window, gram, crowded=False), schema)
+    def with_open(crowded: bool) -> DataFrame:
+        chosen = F.filter("paths", lambda p: p["open"] & ((p["paths"] > MAX_STRETCHES) == crowded))
+        return held.withColumn("paths", chosen).where(F.size("paths") > 0)
+
+    bucketed = with_open(False).mapInArrow(lambda batches: _stretches(batches, window, gram, crowded=False), schema)
     bucketed = stored(bucketed, "stretches").repartitionByRange("lead").sortWithinPartitions("lead", "id", "part", "start")
     run_schema = f"id {id_type}, part long, start long, count long"
     runs = bucketed.mapInArrow(lambda batches: _repeats(batches, window), run_schema)
 
-    single = stored(open_.mapInArrow(lambda batches: _stretches(batches, window, gram, crowded=True), schema), "single-strings")
+    single = stored(with_open(True).mapInArrow(lambda batches: _stretches(batches, window, gram, crowded=True), schema), "single-strings")
     place = F.struct("id", "part", "start")
     firsts = single.groupBy("stretch").agg(F.min(place).alias("first"))
     later = single.join(firsts, "stretch").where(place != F.col("first"))
@@ -149,8 +142,25 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
 
     lists = runs.groupBy("id", "part").agg(F.collect_list(F.struct("start", "count")).alias("runs"))
     same = held["id"].eqNullSafe(lists["id"]) & (held["part"] == lists["part"])
-    full = held.join(lists, same, "left").select(held["id"], "text", "paths", "runs")
-    out = full.mapInArrow(
-        lambda batches: _cut(batches, window), f"id {id_type}, n_bytes long, n_removed long, n_spans long, kept binary"
+    none = F.array().cast("array<struct<start:long,count:long>>")
+    settled = F.transform(F.filter("paths", lambda p: ~p["open"]), lambda p: F.struct(p["start"], p["count"]))
+    full = held.join(lists, same, "left").select(
+        held["id"], F.coalesce("text", F.lit("")).cast("binary").alias("text"),
+        F.coalesce(settled, none).alias("paths"), F.coalesce("runs", none).alias("runs"),
+    )
+
+    @arrow_udf("struct<n_removed:long,n_spans:long,kept:binary>")
+    def cut(text: pa.Array, paths: pa.Array, runs: pa.Array) -> pa.Array:
+        rows = zip(text, paths.to_pylist(), runs.to_pylist())
+        kind = pa.struct({"n_removed": pa.int64(), "n_spans": pa.int64(), "kept": pa.binary()})
+        return pa.array([_cut(t.as_py(), p, r, window) if p or r else None for t, p, r in rows], kind)
+
+    # texts that stay whole are not handed to Python
+    repeats = (F.size("paths") > 0) | (F.size("runs") > 0)
+    done = full.withColumn("cut", cut(F.when(repeats, F.col("text")), "paths", "runs"))
+    return done.select(
+        F.col("id").alias(id_col),
+        F.octet_length("text").cast("long").alias("n_bytes"),
+        *[F.coalesce(F.col("cut")[n], F.lit(0)).cast("long").alias(n) for n in ("n_removed", "n_spans")],
+        F.coalesce(F.col("cut")["kept"], "text").alias("kept"),
     )
-    return out.withColumnRenamed("id", id_col)
