@@ -80,6 +80,29 @@ def running_max_before(df: DataFrame, order: list[str], value: str, out: str) ->
     return joined.withColumn(out, best).drop("_pid", "_before", "_prev")
 
 
+def previous_in_group(df: DataFrame, group: str, order: str, values: list[str], prefix: str = "previous_") -> DataFrame:
+    """Add the values of the row before each one in its group, by ``order``; null for a group's first row.
+
+    ``order`` must be unique within a group.  The rows are range-partitioned on
+    group and order, so a group of any size is spread over several partitions.
+    Only the first row that a partition has of a group looks further back: the
+    partitions' last rows of each group, one row per partition and group that
+    crosses a border, tell it what came before.
+    """
+    parted = _range_parted(df, group, order)
+    named = [F.col(v).alias(f"{prefix}{v}") for v in values]
+    here = Window.partitionBy("_pid", group).orderBy(order)
+    before = F.lag(F.struct(*named)).over(here)
+    within = parted.withColumn("_before", before)
+    ends = parted.groupBy("_pid", group).agg(F.max_by(F.struct(*named), order).alias("_end"))
+    # only the first and last group of a partition can go on in another one
+    border = ends.withColumn("_parts", F.count("*").over(Window.partitionBy(group))).where("_parts > 1")
+    earlier = border.select("_pid", group, F.lag("_end").over(Window.partitionBy(group).orderBy("_pid")).alias("_earlier"))
+    joined = within.join(earlier, ["_pid", group], "left")
+    found = F.coalesce("_before", "_earlier")
+    return joined.select(*df.columns, *[found[f"{prefix}{v}"].alias(f"{prefix}{v}") for v in values])
+
+
 def cumulative_counts(df: DataFrame, group: list[str], value: str) -> DataFrame:
     """Per distinct ``(group, value)``: ``n`` rows in the group, ``below`` rows with a smaller
     value and ``upto`` rows with a value at most this one.

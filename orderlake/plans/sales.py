@@ -104,6 +104,13 @@ def order_buyers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return order_customers(orders, customers, ["customer_unique_id"])
 
 
+def order_customer(orders: DataFrame, customers: DataFrame, cols: Iterable[str]) -> DataFrame:
+    """``order_id`` with columns of its customer: the least customer id found in ``customers`` if its rows name several."""
+    found = order_customers(orders, customers.withColumn("_customer", F.col("customer_id")), ["_customer", *cols])
+    least = found.groupBy("order_id").agg(F.min(F.struct("_customer", *cols)).alias("m"))
+    return least.select("order_id", *[F.col("m")[c].alias(c) for c in cols])
+
+
 def order_locations(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """``order_id, customer_state, customer_city`` (title-cased); the least pair if several, null city left out."""
     located = order_customers(orders, customers, ["customer_state", "customer_city"]).where(
@@ -189,6 +196,12 @@ ost AS (SELECT o.order_id, MIN(c.customer_state) AS customer_state
         FROM (SELECT DISTINCT order_id, customer_id FROM shop_orders WHERE order_id IS NOT NULL) o
         JOIN customers c ON c.customer_id = o.customer_id GROUP BY o.order_id)"""
 
+ORDER_CUSTOMER_CTE = """
+oc AS (SELECT o.order_id, arg_min(c.customer_state, c.customer_id) AS customer_state,
+              arg_min(c.customer_unique_id, c.customer_id) AS customer_unique_id
+       FROM shop_orders o JOIN customers c ON c.customer_id = o.customer_id
+       WHERE o.order_id IS NOT NULL GROUP BY o.order_id)"""
+
 ORDER_BUYERS_CTE = """
 ob AS (SELECT DISTINCT o.order_id, c.customer_unique_id
        FROM shop_orders o JOIN customers c ON c.customer_id = o.customer_id

@@ -21,6 +21,7 @@ entry is simply never read.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,8 +56,15 @@ def _log(spark: SparkSession, path: str) -> list[tuple[int, str, str]]:
     return [(r.seq, r.kind, r.folder) for r in log.orderBy("seq").collect()] if log else []
 
 
-def read_current(spark: SparkSession, path: str) -> DataFrame:
-    """The current table: the latest snapshot merged with every batch committed after it."""
+Fold = Callable[[DataFrame], DataFrame]
+
+
+def read_current(spark: SparkSession, path: str, fold: Fold = latest_versions) -> DataFrame:
+    """The current table: the latest snapshot merged with every batch committed after it.
+
+    ``fold`` picks the order rows to keep; it must give the same for rows folded
+    in parts, in any order or twice.
+    """
     schema = retail.RAW_SCHEMAS["shop_orders"]
     log = _log(spark, path)
     snapshots = [(seq, folder) for seq, kind, folder in log if kind == "snapshot"]
@@ -67,7 +75,7 @@ def read_current(spark: SparkSession, path: str) -> DataFrame:
         return spark.createDataFrame([], schema)
     rows = spark.read.schema(schema).parquet(*parts)
     if not snapshots or len(parts) > 1:
-        rows = latest_versions(rows)
+        rows = fold(rows)
     return rows.select(*ORDER_COLUMNS)
 
 
@@ -77,15 +85,17 @@ def _write_and_commit(spark: SparkSession, path: str, seq: int, kind: str, rows:
     spark.createDataFrame([(seq, kind, folder)], LOG_SCHEMA).write.mode("append").parquet(f"{path}/log")
 
 
-def compact(spark: SparkSession, path: str) -> int:
+def compact(spark: SparkSession, path: str, fold: Fold = latest_versions) -> int:
     """Write the current table as a new snapshot and commit it; returns its sequence number."""
     log = _log(spark, path)
     seq = (log[-1][0] + 1) if log else 0
-    _write_and_commit(spark, path, seq, "snapshot", read_current(spark, path))
+    _write_and_commit(spark, path, seq, "snapshot", read_current(spark, path, fold))
     return seq
 
 
-def merge_orders(spark: SparkSession, path: str, batch: DataFrame, compact_every: int = COMPACT_EVERY) -> int:
+def merge_orders(
+    spark: SparkSession, path: str, batch: DataFrame, compact_every: int = COMPACT_EVERY, fold: Fold = latest_versions
+) -> int:
     """Merge ``batch`` (raw order rows) into the table at ``path``; returns its sequence number.
 
     The batch is appended as it is (one write of the batch's size) and
@@ -98,7 +108,7 @@ def merge_orders(spark: SparkSession, path: str, batch: DataFrame, compact_every
     last_snapshot = max((s for s, k, _ in log if k == "snapshot"), default=-1)
     pending = sum(1 for s, k, _ in log if k == "batch" and s > last_snapshot) + 1
     if pending >= compact_every:
-        compact(spark, path)
+        compact(spark, path, fold)
     return seq
 
 
