@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlake.functions.dates import parse_timestamp
 from orderlake.plans.sales import purchase_times, table
 from orderlake.plans.sqltext import ts
-from orderlake.session import cut_lineage, run_dir
+from orderlake.session import cut_lineage, run_dir, state_on_disk
 from orderlake.streaming.rollups import compact_partials, read_partials, run_to_end, start_partials, unique_name
 from orderlake.streaming.sources import table_stream
 
@@ -146,7 +146,8 @@ def start_dedup_orders(orders: DataFrame, sink: str, checkpoint: str, available_
     """Append each distinct order row once to a Parquet sink.
 
     Spark's streaming ``dropDuplicates`` keeps every row seen in its state
-    store (null equals null), so a repeat arriving long after its first copy
+    store (null equals null), on the executors' disks as it grows with the
+    export, so a repeat arriving long after its first copy
     is still dropped; the file sink's log makes the output exactly once
     across restarts.
     """
@@ -155,7 +156,8 @@ def start_dedup_orders(orders: DataFrame, sink: str, checkpoint: str, available_
         .option("checkpointLocation", checkpoint).outputMode("append").queryName(unique_name("dedup_orders"))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    with state_on_disk(orders.sparkSession):
+        return writer.start()
 
 
 def stream_dedup_orders(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from orderlake.functions import parse_timestamp
 from orderlake.plans.sales import table
 from orderlake.streaming import jobs as j
+from orderlake.streaming import waiting as w
 from orderlake.streaming.sources import table_stream
 from tests.oracle import assert_frames_equal, assert_same
 
@@ -16,6 +17,8 @@ CASES = [
     (j.stream_dedup_orders, j.STREAM_DEDUP_ORDERS_SQL),
     (j.stream_review_scores_daily, j.STREAM_REVIEW_SCORES_DAILY_SQL),
     (j.stream_seller_running_totals, j.STREAM_SELLER_RUNNING_TOTALS_SQL),
+    (w.stream_unreviewed_deliveries, w.STREAM_UNREVIEWED_DELIVERIES_SQL),
+    (w.stream_stuck_orders, w.STREAM_STUCK_ORDERS_SQL),
 ]
 
 
