@@ -12,11 +12,16 @@ batch ``k``:
 3. commits by appending ``(batch, attempt)`` to ``log``.
 
 Readers use only committed attempts, and for each order only the rows of
-the latest batch that touched it, so a batch that failed half-way is never
+the last commit that touched it, so a batch that failed half-way is never
 seen, re-applying a batch replaces its orders' rows instead of adding to
-them, and a restart resumes after the last committed batch.  Nothing is
-rewritten: the work per batch is the touched orders, a scan of the
-touched-id index and the fact partitions of the attempts that hold them.
+them, and a restart resumes after the last committed batch.  The work per
+batch is the touched orders, a scan of the touched-id index and the fact
+partitions of the attempts that hold them.
+
+Every ``compact_every`` batches the current rows are written as a snapshot, and
+later batches go to folders of a new generation.  A reader opens the latest
+snapshot and the batches since, so neither its files nor its time grow with the
+number of batches.  Nothing is ever deleted or rewritten in place.
 """
 
 from __future__ import annotations
@@ -30,20 +35,31 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlake.plans import retail
-from orderlake.sources.layers import balanced
+from orderlake.sources.layers import balanced, write_partitioned
 from orderlake.sources.tables import read_if_present
 
 FACT_TABLES = ("shop_orders", "order_items", "order_payments", "order_reviews")
 DIMENSION_TABLES = ("customers", "sellers", "products", "category_translation")
-LOG_SCHEMA = "batch bigint, attempt string, committed_at timestamp"
+LOG_SCHEMA = "batch bigint, attempt string, committed_at timestamp, generation bigint"
+SNAPSHOT_LOG = "generation bigint, folder string"
+TOUCHED = "order_id string, generation bigint, attempt string"
+COMPACT_EVERY = 16
 
 
 def committed(spark: SparkSession, root: str) -> DataFrame:
-    """``batch, attempt`` of every committed batch (the last commit of a batch wins)."""
+    """``batch, committed_at, attempt, generation`` of every committed batch (the last commit of a batch wins)."""
     log = read_if_present(spark, f"{root}/log", LOG_SCHEMA)
     if log is None:
-        return spark.createDataFrame([], "batch bigint, attempt string")
-    return log.groupBy("batch").agg(F.max_by("attempt", F.col("committed_at")).alias("attempt"))
+        log = spark.createDataFrame([], LOG_SCHEMA)
+    last = F.max(F.struct("committed_at", "attempt", "generation")).alias("last")
+    return log.groupBy("batch").agg(last).select("batch", "last.*")
+
+
+def _generation(spark: SparkSession, root: str) -> tuple[int, str | None]:
+    """The number of snapshots so far, and the path of the latest."""
+    log = read_if_present(spark, f"{root}/snapshot_log", SNAPSHOT_LOG)
+    last = log.orderBy(F.col("generation").desc()).first() if log else None
+    return (last.generation, f"{root}/{last.folder}") if last else (0, None)
 
 
 def last_committed_batch(spark: SparkSession, root: str) -> int | None:
@@ -61,7 +77,7 @@ def _committed_facts(spark: SparkSession, root: str, name: str, attempts: DataFr
 
 def _attempts_holding(spark: SparkSession, root: str, done: DataFrame, touched: DataFrame) -> DataFrame:
     """Committed attempts that hold rows of any ``touched`` order, from the touched-id index."""
-    index = read_if_present(spark, f"{root}/touched", "order_id string, attempt string")
+    index = read_if_present(spark, f"{root}/touched", TOUCHED)
     if index is None:
         return spark.createDataFrame([], "attempt string")
     committed_index = index.join(F.broadcast(done.select("attempt")), "attempt", "left_semi")
@@ -91,12 +107,14 @@ PREPARED_TABLES = ("customers", "sellers", "translated_products")
 
 
 def apply_batch(
-    spark: SparkSession, root: str, batch: int, facts: Mapping[str, DataFrame], dimensions: Mapping[str, DataFrame]
+    spark: SparkSession, root: str, batch: int, facts: Mapping[str, DataFrame], dimensions: Mapping[str, DataFrame],
+    compact_every: int = COMPACT_EVERY,
 ) -> str:
     """Apply one batch of raw fact rows to the incremental sales table at ``root``; returns its attempt id.
 
     ``dimensions`` are the raw dimension tables or, better, the output of
-    :func:`prepare_dimensions`.
+    :func:`prepare_dimensions`.  Re-applying a batch must carry the same orders.
+    After ``compact_every`` batches since the last one, a snapshot is taken.
     """
     prepared = all(t in dimensions for t in PREPARED_TABLES)
     needed = FACT_TABLES if prepared else (*FACT_TABLES, *DIMENSION_TABLES)
@@ -104,9 +122,10 @@ def apply_batch(
     if missing:
         raise ValueError(f"batch {batch} lacks tables {missing}")
     attempt = uuid.uuid4().hex
+    generation, _ = _generation(spark, root)
     done = committed(spark, root).where(F.col("batch") != batch)
     fact_paths = {n: f"{root}/facts/{n}/attempt={attempt}" for n in FACT_TABLES}
-    touched_path = f"{root}/touched/attempt={attempt}"
+    touched_path = f"{root}/touched/generation={generation}/attempt={attempt}"
     touched_ids = None
     for name in FACT_TABLES:
         ids = facts[name].where(F.col("order_id").isNotNull()).select("order_id")
@@ -137,22 +156,39 @@ def apply_batch(
     if prepared:
         silver.update({n: dimensions[n] for n in PREPARED_TABLES})
     gold = retail.stage_gold(silver).withColumn("attempt", F.lit(attempt))
-    balanced(gold, ["english_category_name"]).write.mode("append").partitionBy("english_category_name", "attempt").parquet(f"{root}/gold")
-    entry = spark.createDataFrame([(batch, attempt)], "batch bigint, attempt string")
-    entry.withColumn("committed_at", F.current_timestamp()).write.mode("append").parquet(f"{root}/log")
+    balanced(gold, ["english_category_name"]).write.mode("append").partitionBy("english_category_name", "attempt").parquet(f"{root}/gold/{generation}")
+    entry = spark.createDataFrame([(batch, attempt, generation)], "batch bigint, attempt string, generation bigint")
+    entry.withColumn("committed_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{root}/log")
+    if committed(spark, root).where(F.col("generation") == generation).count() >= compact_every:
+        compact(spark, root)
     return attempt
 
 
+def compact(spark: SparkSession, root: str) -> None:
+    """Write the current rows as a snapshot, from which later reads start.
+
+    A snapshot that fails half-way has no entry in the log and is never read.
+    """
+    generation, _ = _generation(spark, root)
+    folder = f"snapshots/{generation + 1}-{uuid.uuid4().hex}"
+    write_partitioned(read_current(spark, root), f"{root}/{folder}", ["english_category_name"], "snapshot")
+    entry = spark.createDataFrame([(generation + 1, folder)], SNAPSHOT_LOG)
+    entry.coalesce(1).write.mode("append").parquet(f"{root}/snapshot_log")
+
+
 def read_current(spark: SparkSession, root: str) -> DataFrame:
-    """The current sales table: per order, the rows of the latest committed batch that touched it."""
-    attempts = committed(spark, root)
+    """The current sales table: per order, the rows of the last commit that touched it."""
+    generation, snapshot = _generation(spark, root)
     schema = T.StructType([*retail.GOLD_SCHEMA.fields, T.StructField("attempt", T.StringType())])
-    gold = read_if_present(spark, f"{root}/gold", schema)
-    touched = read_if_present(spark, f"{root}/touched", "order_id string, attempt string")
+    gold = read_if_present(spark, f"{root}/gold/{generation}", schema)
+    touched = read_if_present(spark, f"{root}/touched/generation={generation}", "order_id string, attempt string")
+    before = spark.read.schema(retail.GOLD_SCHEMA).parquet(snapshot) if snapshot else spark.createDataFrame([], retail.GOLD_SCHEMA)
+    before = before.select(*retail.GOLD_COLUMNS)
     if gold is None or touched is None:
-        return spark.createDataFrame([], retail.GOLD_SCHEMA)
+        return before
     latest = (
-        touched.join(F.broadcast(attempts), "attempt")
-        .groupBy("order_id").agg(F.max_by("attempt", F.col("batch")).alias("attempt"))
+        touched.join(F.broadcast(committed(spark, root)), "attempt")
+        .groupBy("order_id").agg(F.max_by("attempt", F.col("committed_at")).alias("attempt"))
     )
-    return gold.join(latest, ["order_id", "attempt"]).select(*retail.GOLD_COLUMNS)
+    recent = gold.join(latest, ["order_id", "attempt"]).select(*retail.GOLD_COLUMNS)
+    return before.join(latest, "order_id", "left_anti").select(*retail.GOLD_COLUMNS).unionByName(recent) if snapshot else recent

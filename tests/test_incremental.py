@@ -57,3 +57,17 @@ def test_prepared_dimensions_give_the_same_table(spark, sf_small, scratch):
     for k in range(len(batches)):
         incremental.apply_batch(spark, scratch, k, batches[k], prepared)
     assert_same(incremental.read_current(spark, scratch), sf_small, SALES_TABLE_SQL)
+
+
+def test_files_to_read_stop_growing(spark, sf_small, scratch):
+    dims = {n: table(spark, sf_small, n) for n in incremental.DIMENSION_TABLES}
+    dims = incremental.prepare_dimensions(spark, scratch, dims)
+    # rows are dealt out one by one, so most orders are touched by several batches
+    dealt = {n: table(spark, sf_small, n) for n in incremental.FACT_TABLES}
+    part = lambda k: {n: df.where(F.pmod(F.xxhash64(*df.columns), F.lit(3)) == k) for n, df in dealt.items()}
+    files = []
+    for k in [2, 0, 1, 0, 2, 1]:  # the last three are replays, after a snapshot that holds their orders
+        incremental.apply_batch(spark, scratch, k, part(k), dims, compact_every=2)
+        files.append(len(incremental.read_current(spark, scratch).inputFiles()))
+    assert files[5] == files[3] and incremental.last_committed_batch(spark, scratch) == 2
+    assert_same(incremental.read_current(spark, scratch), sf_small, SALES_TABLE_SQL)
