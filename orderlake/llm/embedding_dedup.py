@@ -162,7 +162,8 @@ def near_duplicates(
     at least ``least_cosine`` are linked, and links join up groups.  Vectors that
     are null, empty, zero or hold null or non-finite components link with
     nothing, and others only with those of their length.  Rows that repeat a
-    vector are linked.  Other columns are ignored.
+    vector are linked.  Null ids are linked like others but never name a group
+    that has other ids.  Other columns are ignored.
 
     Centres are fitted on at most ``max_sample`` distinct vectors of a length, those with the
     smallest hashes; they only decide how much work there is, as every link is
@@ -173,8 +174,8 @@ def near_duplicates(
     usable = F.coalesce(finite & F.exists("vector", lambda x: x != 0), F.lit(False))
     rows = rows.withColumn("usable", usable)
     distinct = rows.where("usable").groupBy("vector").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
-    # ids may be null or repeated, so a hash of the vector tells distinct ones apart
-    distinct = cut_lineage(distinct.withColumn("first_id", F.struct("first_id", F.xxhash64("vector").alias("hash"))))
+    # ids may be null, which come last, or repeated, so a hash of the vector tells distinct ones apart
+    distinct = cut_lineage(distinct.withColumn("first_id", F.struct(F.isnull("first_id").alias("no_id"), "first_id", F.xxhash64("vector").alias("hash"))))
 
     fitted = {}
     lengths = distinct.groupBy(F.size("vector").alias("length")).count()

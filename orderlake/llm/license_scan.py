@@ -49,6 +49,17 @@ NOTICES = {
         "Licensed under CC BY-NC 4.0.", "licensed under a Creative Commons Attribution NonCommercial 4.0 International License",
     ],
     "CC0-1.0": ["Dedicated to the public domain under CC0 1.0 Universal."],
+    "Zlib": [
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter "
+        "it and redistribute it freely, subject to the following restrictions:",
+    ],
+    "EPL-2.0": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 "
+        "which is available at https://www.eclipse.org/legal/epl-2.0/",
+        'THE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS OF THIS ECLIPSE PUBLIC LICENSE ("AGREEMENT"). ANY USE, '
+        "REPRODUCTION OR DISTRIBUTION OF THE PROGRAM CONSTITUTES RECIPIENT'S ACCEPTANCE OF THIS AGREEMENT.",
+    ],
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0."],
     "Proprietary": ["All rights reserved."],
 }
 WARRANTY = (
@@ -91,6 +102,26 @@ STANDARD = {
         "WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE "
         "OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.",
     ],
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.",
+        'THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL '
+        "IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, "
+        "INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN "
+        "ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF "
+        "THIS SOFTWARE.",
+    ],
+    "Unlicense": [
+        "This is free and unencumbered software released into the public domain.",
+        "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or "
+        "as a compiled binary, for any purpose, commercial or non-commercial, and by any means.",
+    ],
+    "BSL-1.0": [
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
+        'accompanying documentation covered by this license (the "Software") to use, reproduce, display, distribute, execute, and '
+        "transmit the Software, and to prepare derivative works of the Software, and to permit third-parties to whom the Software "
+        "is furnished to do so, all subject to the following:",
+    ],
     "MPL-1.1": [
         "The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\"); you may not use this "
         "file except in compliance with the License. You may obtain a copy of the License at http://www.mozilla.org/MPL/"
@@ -109,6 +140,11 @@ TITLES = {
     "BSD": ["BSD License", "BSD 2-Clause License", "BSD 3-Clause License"],
     "MPL-1.1": ["Mozilla Public License Version 1.1"],
     "MPL-2.0": ["Mozilla Public License Version 2.0"],
+    "ISC": ["ISC License"],
+    "Unlicense": ["The Unlicense"],
+    "Zlib": ["zlib License"],
+    "EPL-2.0": ["Eclipse Public License v 2.0", "Eclipse Public License 2.0"],
+    "BSL-1.0": ["Boost Software License Version 1.0", "Boost Software License Version 1.0 August 17th, 2003"],
     "CC-BY-4.0": ["Creative Commons Attribution 4.0 International", "Attribution 4.0 International"],
     "CC-BY-NC-4.0": ["Creative Commons Attribution-NonCommercial 4.0 International", "Attribution-NonCommercial 4.0 International"],
     "CC0-1.0": ["CC0 1.0 Universal"],
@@ -139,11 +175,11 @@ for _titles in TITLES.values():
 #: What a licence file gives whose text is no known notice.
 UNKNOWN = "unknown"
 #: Names of files that license the directory they lie in.
-LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)([.-][^/]*)?$"
+LICENCE_FILE = r"(?i)(^|/)((?:un)?licen[cs]e|copying|notice)([._-][^/]*)?$"
 #: Those that do so whatever they say: neither notices of attribution nor program code.
 SURE_LICENCE_FILE = (
-    r"(?i)(^|/)(licen[cs]e|copying)(?![^/]*\.(py|pyi|jsx?|tsx?|go|java|kt|scala|cs|c|cc|cpp|h|hpp|rb|rs|php|swift|sh|css|json|ya?ml|xml)$)"
-    r"([.-][^/]*)?$"
+    r"(?i)(^|/)((?:un)?licen[cs]e|copying)(?![^/]*\.(py|pyi|jsx?|tsx?|go|java|kt|scala|cs|c|cc|cpp|h|hpp|rb|rs|php|swift|sh|css|json|ya?ml|xml)$)"
+    r"([._-][^/]*)?$"
 )
 SPDX = re.compile(r"SPDX-License-Identifier:[ \t]*([A-Za-z0-9.+() \t-]*[A-Za-z0-9.+)])", re.IGNORECASE)
 #: A blank line, which may hold comment marks.
@@ -252,8 +288,9 @@ def file_licences(files: DataFrame, path_col: str = "path", text_col: str = "tex
 
     ``licensed_by`` is the file's own path, or the directory whose licence file
     covers it, or null with a null ``licence``.  A licence file without a known
-    notice has and gives the licence ``unknown``, with a cosine of 0.  A directory with several licence
-    files takes the closest match, then the first name.  Null texts hold no
+    notice has and gives the licence ``unknown``, with a cosine of 0.  A directory with licence
+    files of several licences gives them all, in order of their names and joined by
+    commas, with the least of their cosines.  Null texts hold no
     notice, null paths have no directory, and repeated rows are kept.  Other
     columns are ignored.
     """
@@ -271,7 +308,9 @@ def file_licences(files: DataFrame, path_col: str = "path", text_col: str = "tex
     own = stored(own.withColumn("directory", directory), "own-licences")
 
     licensing = own.where("licence is not null").where(F.col("path").rlike(LICENCE_FILE))
-    covers = licensing.groupBy("directory").agg(F.max_by(F.struct("cosine", "licence"), F.struct("cosine", "licence")).alias("given"))
+    best = licensing.groupBy("directory", "licence").agg(F.max("cosine").alias("cosine"))
+    names = F.array_join(F.array_sort(F.collect_list("licence")), ", ")
+    covers = best.groupBy("directory").agg(F.struct(F.min("cosine").alias("cosine"), names.alias("licence")).alias("given"))
     # directories are joined instead of files, so a crowded one counts once
     parts = F.split("directory", "/")
     above = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/"))

@@ -58,5 +58,11 @@ def test_each_length_is_compared(spark, monkeypatch):
     assert min(degree) >= 1 and got == dict(enumerate(degree))
 
 
+def test_null_ids_never_name_a_group_with_other_ids(spark):
+    rows = [(None, [1.0, 0.0]), (5, [1.0, 0.01]), (3, [1.0, 0.02]), (None, [0.0, 1.0])]
+    got = embedding_dedup.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((r.vec_id or 0, r.n_links, r.component_id or 0, r.kept) for r in got) == [(0, 0, 0, True), (0, 2, 3, False), (3, 2, 3, True), (5, 2, 3, False)]
+
+
 def test_empty_table(spark):
     assert embedding_dedup.near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
