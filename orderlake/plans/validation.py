@@ -3,10 +3,9 @@ quarantine for failing order lines.
 
 Order lines are checked at the grain of distinct rows with a count of their
 copies, so a row repeated millions of times is one row in every join and
-shuffle.  The quarantine keeps that grain: each failing distinct row is
-written once with the checks it fails and ``copies``, the number of input
-rows it stands for.  The passing table holds one copy of every row that
-fails nothing, so passing rows plus quarantined copies equal the input.
+shuffle.  The passing table holds one copy of every row that fails nothing.
+Its other copies and every copy of a failing row go to the quarantine, each with
+the checks it fails, so the two tables together equal the input.
 """
 
 from __future__ import annotations
