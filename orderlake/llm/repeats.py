@@ -101,12 +101,17 @@ def _sliding_minimum(values: np.ndarray, size: int) -> np.ndarray:
 
 
 def window_paths(units: Units, window: int, gram: int) -> dict[str, np.ndarray]:
-    """All windows as paths: text number, first window's start, window count, anchor's offset, anchor and path hash."""
+    """All windows as paths, each with these fields.
+
+    ``text`` is the text's number, ``start`` its first window, ``count`` its number
+    of windows, ``lead`` the anchor's offset, ``anchor`` and ``path`` are hashes, and
+    ``next`` is the hash of the path that follows in the text, or 0 at its end.
+    """
     hashes = RunHashes(units.codes)
     grams = hashes.every(gram)
-    bits = np.uint64(max(1, len(grams)).bit_length())
-    placed = ((grams >> bits) << bits) | np.arange(len(grams), dtype=np.uint64)  # of equal grams the first wins
-    at = (_sliding_minimum(placed, window - gram + 1) & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    low = np.uint64(32)  # the same number of bits in every call, so that equal windows always agree on their anchor
+    placed = ((grams >> low) << low) | np.arange(len(grams), dtype=np.uint64)  # of equal grams the first wins
+    at = (_sliding_minimum(placed, window - gram + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
     text = np.repeat(np.arange(len(units.begins) - 1), np.diff(units.begins))
     inside = text[: len(at)] == text[window - 1 :][: len(at)] if len(at) else np.zeros(0, bool)
     starts = np.flatnonzero(inside)
@@ -114,22 +119,22 @@ def window_paths(units: Units, window: int, gram: int) -> dict[str, np.ndarray]:
     first = np.flatnonzero(np.diff(at, prepend=-1))
     count = np.diff(first, append=len(at))
     begin = starts[first]
+    text = text[begin]
+    path = hashes.of(begin, begin + count + window - 1).view(np.int64)
+    follows = np.append(text[1:] == text[:-1], False)[: len(text)]
     return {
-        "text": text[begin], "start": begin - units.begins[text[begin]], "count": count, "lead": at[first] - begin,
-        "anchor": grams[at[first]].view(np.int64), "path": hashes.of(begin, begin + count + window - 1).view(np.int64),
+        "text": text, "start": begin - units.begins[text], "count": count, "lead": at[first] - begin,
+        "anchor": grams[at[first]].view(np.int64), "path": path, "next": np.where(follows, np.roll(path, -1), 0),
     }
 
 
-def repeated_paths(docs: DataFrame, units: Callable[[list[bytes]], Units], window: int, gram: int) -> DataFrame:
-    """Paths of ``docs`` (id, text) that repeat an earlier one, and paths to be looked at window by window.
+def anchored_paths(docs: DataFrame, units: Callable[[list[bytes]], Units], window: int, gram: int, fields: list[str]) -> DataFrame:
+    """Paths of ``docs`` (id, text) whose anchor turns up more than once; all others can't repeat.
 
-    Columns: id, part, start, count, lead, ``paths`` (how many share the anchor) and
-    ``open``.  ``part`` tells
-    texts apart that share an id.  All windows of a path that isn't open start
-    earlier elsewhere.  An open path is the first of its kind, but another path
-    has the same anchor.  Paths that can't repeat are left out.
+    Columns: anchor, id, part, ``fields`` and path.  ``part`` tells texts apart that share an id.
     """
     id_type = docs.schema["id"].dataType.simpleString()
+    names = [*fields, "anchor", "path"]
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in text_slices(batches):
@@ -138,16 +143,27 @@ def repeated_paths(docs: DataFrame, units: Callable[[list[bytes]], Units], windo
     def paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches):
             found = window_paths(units(texts), window, gram)
-            text = found.pop("text")
-            parts = np.array([zlib.crc32(x) for x in texts], np.int64)[text]
-            columns = [rows.column("id").take(pa.array(text)), pa.array(parts), *map(pa.array, found.values())]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "part", *found])
+            parts = np.array([zlib.crc32(x) for x in texts], np.int64)[found["text"]]
+            columns = [rows.column("id").take(pa.array(found["text"])), pa.array(parts), *[pa.array(found[name]) for name in names]]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "part", *names])
 
     shared = docs.mapInArrow(anchors, "anchor long").groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
     shared = stored(shared.select("anchor"), "shared-anchors")
-    schema = f"id {id_type}, part long, start long, count long, lead long, anchor long, path long"
+    schema = f"id {id_type}, part long, " + ", ".join(f"{name} long" for name in names)
     found = stored(docs.mapInArrow(paths, schema).join(shared, "anchor"), "anchored-paths")
+    discard(shared)
+    return found
+
 
+def repeated_paths(docs: DataFrame, units: Callable[[list[bytes]], Units], window: int, gram: int) -> DataFrame:
+    """Paths of ``docs`` (id, text) that repeat an earlier one, and paths to be looked at window by window.
+
+    Columns: id, part, start, count, lead, ``paths`` (how many share the anchor) and
+    ``open``.  All windows of a path that isn't open start earlier elsewhere.  An
+    open path is the first of its kind, but another path has the same anchor.
+    Paths that can't repeat are left out.
+    """
+    found = anchored_paths(docs, units, window, gram, ["start", "count", "lead"])
     place = F.struct("id", "part", "start")
     firsts = found.groupBy("anchor", "path").agg(F.min(place).alias("first"))
     branching = firsts.groupBy("anchor").agg(F.count("*").alias("paths")).where("paths > 1")
@@ -155,7 +171,6 @@ def repeated_paths(docs: DataFrame, units: Callable[[list[bytes]], Units], windo
     marked = found.join(firsts, ["anchor", "path"]).withColumn("open", place == F.col("first"))
     marked = marked.where("not open or paths is not null")
     repeated = stored(marked.select("id", "part", "start", "count", "lead", "paths", "open"), "repeated-paths")
-    discard(shared)
     discard(found)
     return repeated
 

@@ -1,10 +1,12 @@
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from orderlake.llm import suffix_dedup
-from orderlake.llm.substring_dedup import remove_repeated_passages
+from orderlake.llm.repeats import Units, word_units
+from orderlake.llm.substring_dedup import compacted_chains, remove_repeated_passages
 from orderlake.llm.suffix_dedup import remove_repeated_strings
 from tests.llm.corpus import documents, sentence
 
@@ -33,12 +35,19 @@ def texts():
     return made + made[10:14] + ["tick " * 50]
 
 
-def test_words_match_a_full_search(spark):
+def by_length(texts):
+    """Words coded by length alone, so that a great many different passages look equal at first."""
+    return Units(np.array([len(w) for t in texts for w in t.split()], np.uint64), np.cumsum([0, *[len(t.split()) for t in texts]]))
+
+
+@pytest.mark.parametrize("coded", ["well", "badly"])
+def test_words_match_a_full_search(spark, coded):
     made = texts()
     units = [(t or "").encode().split() for t in made]
     gone = plain_removal(units, 20)
     expected = {i: (len(u), len(g), b" ".join(w for k, w in enumerate(u) if k not in g).decode()) for i, (u, g) in enumerate(zip(units, gone))}
-    got = remove_repeated_passages(documents(spark, made).repartition(5), window=20).collect()
+    codes = word_units if coded == "well" else lambda texts: by_length(texts)
+    got = remove_repeated_passages(documents(spark, made).repartition(5), window=20, units=codes).collect()
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in got} == expected
 
 
@@ -56,6 +65,17 @@ def test_bytes_match_a_full_search(spark, monkeypatch, most):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == expected
 
 
+def test_unbranched_paths_become_one_chain(spark):
+    passage = " ".join(f"word{i}" for i in range(200))
+    made = [f"{passage} a b c", f"x y {passage}", f"z {passage} d", "nothing else " * 3]
+    docs = documents(spark, made).selectExpr("doc_id as id", "text")
+    rows = [r for r in compacted_chains(docs, word_units, 20).collect() if r.chain is not None]
+    longest = {i: max((r for r in rows if r.id == i), key=lambda r: r["count"]) for i in range(3)}
+    assert len({r.chain for r in longest.values()}) == 1 and longest[0].source and not longest[1].source
+    assert all(r["count"] > 140 for r in longest.values()) and len(rows) <= 9
+    assert longest[1].start == longest[0].start + 2 == longest[2].start + 1
+
+
 def test_long_patterned_words_stay_apart(spark):
     pattern = "".join("ab"[i.bit_count() % 2] for i in range(1024))
     swapped = pattern.translate(str.maketrans("ab", "ba"))
