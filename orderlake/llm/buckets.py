@@ -18,9 +18,12 @@ def block_pairs(rows: DataFrame, bucket: str, item: str, block_rows: int) -> Dat
     itself, are a cell.  So any two rows of a bucket share a cell, and no cell
     holds much more than ``2 * block_rows`` rows.  ``side`` is a row's block: in a
     cell of two blocks, only rows with different sides are new to each other.
+
+    Spark takes rows that come from exploded arrays for far fewer than they are, and
+    would send them all through the driver to broadcast them; the hint rules that out.
     """
     sizes = rows.groupBy(bucket).agg(F.count("*").alias("size")).where("size > 1")
-    dealt = rows.join(sizes, bucket).withColumn("blocks", F.ceil(F.col("size") / block_rows).cast("int"))
+    dealt = rows.join(sizes.hint("merge"), bucket).withColumn("blocks", F.ceil(F.col("size") / block_rows).cast("int"))
     dealt = dealt.withColumn("side", F.pmod(F.xxhash64(item), F.col("blocks")).cast("int"))
     paired = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     cell = F.xxhash64(bucket, F.least("side", "other"), F.greatest("side", "other"))

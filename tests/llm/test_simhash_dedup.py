@@ -8,6 +8,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from orderlake.llm import simhash_dedup
+from orderlake.llm.buckets import block_pairs
 from orderlake.llm.linked import components
 from tests.llm.corpus import documents, grouped, sentence
 
@@ -71,3 +72,12 @@ def test_components_of_a_long_chain_and_a_star(spark):
     pairs = [(b, a) if a % 2 else (a, b) for a, b in chain + star] + [(5, 5)]
     found = components(spark.createDataFrame(pairs, "a long, b long"), "a", "b").collect()
     assert {r.node: r.component for r in found} == {**{i: 100 for i in range(100, 161)}, 7: 7, **{i: 7 for i in range(200, 260)}}
+
+
+def test_bucketed_rows_are_never_broadcast(spark):
+    items = spark.range(2000).withColumnRenamed("id", "item").groupBy("item").count()
+    rows = items.select("item", F.explode(F.sequence(F.lit(1), F.lit(30))).alias("table"))
+    cells = block_pairs(rows.select("item", F.expr("item div 4 * 100 + table").alias("bucket")), "bucket", "item", 100)
+    assert cells.count() == 60_000
+    cells.collect()
+    assert "BroadcastHashJoin" not in cells._jdf.queryExecution().executedPlan().toString()
