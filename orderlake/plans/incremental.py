@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlake.plans import retail
+from orderlake.session import shuffled_joins
 from orderlake.sources.layers import balanced, write_partitioned
 from orderlake.sources.tables import read_if_present
 
@@ -121,6 +122,14 @@ def apply_batch(
     missing = [t for t in needed if t not in {**facts, **dimensions}]
     if missing:
         raise ValueError(f"batch {batch} lacks tables {missing}")
+    with shuffled_joins(spark):
+        return _apply(spark, root, batch, facts, dimensions, compact_every, prepared)
+
+
+def _apply(
+    spark: SparkSession, root: str, batch: int, facts: Mapping[str, DataFrame], dimensions: Mapping[str, DataFrame],
+    compact_every: int, prepared: bool,
+) -> str:
     attempt = uuid.uuid4().hex
     generation, _ = _generation(spark, root)
     done = committed(spark, root).where(F.col("batch") != batch)

@@ -71,3 +71,17 @@ def test_files_to_read_stop_growing(spark, sf_small, scratch):
         files.append(len(incremental.read_current(spark, scratch).inputFiles()))
     assert files[5] == files[3] and incremental.last_committed_batch(spark, scratch) == 2
     assert_same(incremental.read_current(spark, scratch), sf_small, SALES_TABLE_SQL)
+
+
+def test_joins_of_a_batch_bypass_the_driver(spark, sf_small, scratch, monkeypatch):
+    batches, dims = _year_batches(spark, sf_small)
+    stage_gold, plans = incremental.retail.stage_gold, []
+
+    def staged(silver):
+        gold = stage_gold(silver)
+        plans.append(gold._jdf.queryExecution().executedPlan().toString())
+        return gold
+
+    monkeypatch.setattr(incremental.retail, "stage_gold", staged)
+    incremental.apply_batch(spark, scratch, 0, batches[0], incremental.prepare_dimensions(spark, scratch, dims))
+    assert "Join" in plans[0] and "Broadcast" not in plans[0]
