@@ -15,14 +15,18 @@ from operator import eq
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.text_slices import add_from_text
+from orderlake.session import cut_lineage
 
 #: Scores at the threshold; documents from here on are predicted to be good.
 GOOD_FROM = 0.3
-PAIRS_PER_DOCUMENT = 10
+#: Cells of like scores for each unit near zero; further out they are wider.
+CELLS = 10
 BYTE = np.arange(256)
 UPPER = (BYTE >= 65) & (BYTE <= 90)
 LETTER = UPPER | (BYTE >= 97) & (BYTE <= 122) | (BYTE >= 128)
@@ -75,32 +79,72 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(shifted, -500, 500)))
 
 
-def fit_preferences(features: np.ndarray, good: np.ndarray, ridge: float = 1e-3, steps: int = 30, seed: int = 7) -> QualityModel:
-    """Fit weights by Newton steps on the logistic loss of feature differences between good and poor rows.
-
-    Without rows of both labels there are no preferences, and everything counts as good.
+def _scores(weights: np.ndarray) -> Column:
+    products = F.zip_with("features", F.array(*[F.lit(float(w)) for w in weights]), lambda a, b: a * b)
+    return F.aggregate(products, F.lit(0.0), lambda a, b: a + b)
+
+
+def _sums(rows: DataFrame, weights: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For good rows and for poor ones: row count, feature sums and sums of feature products in each cell of like scores."""
+    products = F.flatten(F.transform("features", lambda a: F.transform("features", lambda b: a * b)))
+    sums = Summarizer.sum(array_to_vector(F.concat(F.array(F.lit(1.0)), "features", products)))
+    cells = rows.groupBy("good", F.round(CELLS * F.asinh(_scores(weights))).alias("cell")).agg(sums.alias("sums")).collect()
+    width = len(weights)
+    parts = [np.array([cell.sums.toArray() for cell in cells if cell.good == good]) for good in (True, False)]
+    return [(x[:, 0], x[:, 1 : width + 1], x[:, width + 1 :].reshape(-1, width, width)) for x in parts]
+
+
+def _middle_after(scores: DataFrame, rank: int) -> float:
+    """The middle between the score at ``rank``, counted from 1, and the next higher one."""
+    low, high = scores.agg(F.min("score"), F.max("score")).first()
+    for _ in range(3):  # narrows the range to a thousandth each time
+        step = (high - low) / 1000 or 1.0
+        inside = F.least(F.greatest(F.ceil((F.col("score") - low) / step), F.lit(0)), F.lit(1001))
+        counts = np.zeros(1002, np.int64)
+        for cell, count in scores.groupBy(inside).count().collect():
+            counts[cell] = count
+        cell = int(np.searchsorted(np.cumsum(counts), rank))
+        low, high = low + (cell - 1) * step, low + cell * step
+    up_to = F.col("score") <= high
+    below, above = scores.agg(F.max(F.when(up_to, F.col("score"))), F.min(F.when(~up_to, F.col("score")))).first()
+    return float(below if above is None else (below + above) / 2)
+
+
+def fit_preferences(rows: DataFrame, ridge: float = 1e-3, steps: int = 20) -> QualityModel:
+    """Fit weights by Newton steps on the mean logistic loss of all pairs of a good and a poor row.
+
+    ``rows`` has ``features`` and ``good``.  The loss depends on score differences
+    only, so the pairs are summed up between cells of rows with like scores, to
+    first order within a cell: each step is one pass over the rows, and the
+    cells are few whatever their number.  Without rows of both labels there are no
+    preferences, and everything counts as good.
     """
-    width = features.shape[1]
-    if good.all() or not good.any():
+    width = len(text_features(b""))
+    counts = {r["good"]: r["count"] for r in rows.groupBy("good").count().collect()}
+    if len(counts) < 2:
         return QualityModel(np.zeros(width), np.zeros(width), np.ones(width), -1.0)
-    centre, scale = features.mean(axis=0), features.std(axis=0) + 1e-9
-    scaled = (features - centre) / scale
-    rng = np.random.default_rng(seed)
-    better, worse = np.flatnonzero(good), np.flatnonzero(~good)
-    n = PAIRS_PER_DOCUMENT * max(len(better), len(worse))
-    change = scaled[rng.choice(better, n)] - scaled[rng.choice(worse, n)]
+    spread = Summarizer.metrics("mean", "std").summary(array_to_vector("features")).alias("spread")
+    spread = rows.select(spread).first()["spread"]
+    centre, scale = spread["mean"].toArray(), spread["std"].toArray() + 1e-9
+    scaled = F.array(*[(F.col("features")[i] - float(c)) / float(d) for i, (c, d) in enumerate(zip(centre, scale))])
+    rows = rows.select("good", scaled.alias("features"))
     weights = np.zeros(width)
     for _ in range(steps):
-        chance = 1 / (1 + np.exp(-np.clip(change @ weights, -30, 30)))
-        slope = change.T @ (chance - 1) / n + ridge * weights
-        curve = (change * (chance * (1 - chance))[:, None]).T @ change / n + ridge * np.eye(width)
-        step = np.linalg.solve(curve, slope)
+        (n, x, xx), (m, y, yy) = _sums(rows, weights)
+        s, t = x @ weights / n, y @ weights / m
+        chance = 1 / (1 + np.exp(-np.clip(s[:, None] - t, -30, 30)))
+        miss, bend = 1 - chance, chance * (1 - chance)
+        # how features vary with the score inside a cell
+        inner_x, inner_y = xx @ weights - s[:, None] * x, yy @ weights - t[:, None] * y
+        slope = (n @ miss) @ y - (miss @ m) @ x + (bend @ m) @ inner_x + (n @ bend) @ inner_y
+        across = x.T @ bend @ y
+        curve = np.tensordot(bend @ m, xx, 1) + np.tensordot(n @ bend, yy, 1) - across - across.T
+        pairs = n.sum() * m.sum()
+        step = np.linalg.solve(curve / pairs + ridge * np.eye(width), slope / pairs + ridge * weights)
         weights = weights - step
-        if np.abs(step).max() < 1e-6:
+        if np.abs(step).max() < 1e-3:
             break
-    scores = np.sort(scaled @ weights)
-    poor = len(worse)
-    return QualityModel(weights, centre, scale, float((scores[poor - 1] + scores[poor]) / 2))
+    return QualityModel(weights, centre, scale, _middle_after(rows.select(_scores(weights).alias("score")), counts[False]))
 
 
 def _features() -> Callable[[list[bytes]], pa.Array]:
@@ -114,23 +158,19 @@ def learn_quality(
     text_col: str = "text",
     label_col: str = "quality",
     learn_from: Column | None = None,
-    max_labelled: int = 20_000,
 ) -> QualityModel:
-    """Fit a model on labelled documents whose ids meet ``learn_from``.
+    """Fit a model on all labelled documents whose ids meet ``learn_from``.
 
-    At most ``max_labelled`` labels are used, those with the smallest id
-    hashes; the bound keeps the labels small enough to broadcast and the fit
-    in one process.  Labels that are null or have no document are ignored.
+    Labels that are null or have no document are ignored.
     """
-    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).dropna()
+    known = labels.select(id_col, F.col(label_col).alias("label")).dropna().distinct()
+    texts = docs.select(id_col, F.col(text_col).alias("text"))
     if learn_from is not None:
-        known = known.withColumnRenamed("id", id_col).where(learn_from).withColumnRenamed(id_col, "id")
-    known = known.distinct().orderBy(F.xxhash64("id"), "id", "label").limit(max_labelled)
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    rows = add_from_text(texts.join(F.broadcast(known), "id"), "text", "features", "array<double>", _features)
-    rows = sorted((r["id"], r["label"], r["features"]) for r in rows.drop("text").collect())
-    features = np.array([r[2] for r in rows], float).reshape(len(rows), len(text_features(b"")))
-    return fit_preferences(features, np.array([r[1] >= 1 for r in rows], bool))
+        known, texts = known.where(learn_from), texts.where(learn_from)
+    # features are far smaller than texts, so they come before the join
+    featured = add_from_text(texts, "text", "features", "array<double>", _features).select(id_col, "features")
+    rows = featured.join(known, id_col).select("features", (F.col("label") >= 1).alias("good"))
+    return fit_preferences(cut_lineage(rows))
 
 
 def add_quality(docs: DataFrame, model: QualityModel, text_col: str = "text", score_col: str = "quality_score") -> DataFrame:
