@@ -3,7 +3,7 @@ and products that carry a large share of all sales lines."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -12,8 +12,7 @@ from orderlake.plans.sales import SALES_LINES_CTE, sales_lines, table
 from orderlake.plans.sqltext import week
 
 
-def _week():
-    return F.expr("INTERVAL 7 DAYS")
+RECENT_WEEKS = 13
 
 
 def weekly_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,35 +21,53 @@ def weekly_lines(spark: SparkSession, folder: str) -> DataFrame:
     return lines.withColumn("week_start", week_start("purchased_at")).where(F.col("week_start").isNotNull())
 
 
-def dense_weekly_units(lines: DataFrame, extra_weeks: int = 0, key: str = "product_id") -> DataFrame:
+def weekly_sales(lines: DataFrame, key: str = "product_id") -> DataFrame:
+    """``key, week_start, units, revenue`` of the weeks in which a product (or other ``key``) sold."""
+    return lines.groupBy(key, "week_start").agg(F.count(F.lit(1)).alias("units"), F.sum("price").alias("revenue"))
+
+
+def dense_weekly_units(weekly: DataFrame, extra_weeks: int = 0, key: str = "product_id") -> DataFrame:
     """``key, week_start, units, revenue`` from each product's (or other ``key``'s) first week to the
     last week holding any line (plus ``extra_weeks`` future weeks with null units).
 
-    The grid is generated per product with ``sequence``/``explode`` up to the
-    last week, a scalar subquery, so its size is the output's size.
+    Each row of :func:`weekly_sales` brings forth the empty weeks after it, and
+    takes along what :func:`units_before` needs, so only weeks with sales are
+    shuffled and sorted, not the much longer series.
     """
-    weekly = lines.groupBy(key, "week_start").agg(
-        F.count(F.lit(1)).alias("units"), F.sum("price").alias("revenue")
-    )
-    last = lines.agg(F.max("week_start")).scalar()
-    first = weekly.groupBy(key).agg(F.min("week_start").alias("first"))
-    grid = first.select(
-        key, "first",
-        F.explode(F.sequence("first", F.date_add(last, 7 * extra_weeks), _week())).alias("week_start"),
-        last.alias("last_week"),
+    last = weekly.agg(F.max("week_start")).scalar()
+    series = Window.partitionBy(key).orderBy("day")
+    recent = series.rangeBetween(-7 * RECENT_WEEKS, 0)
+    sold = weekly.withColumn("day", F.unix_date("week_start").cast("bigint")).select(
+        key, "units", "revenue", F.col("week_start").alias("sold_in"), last.alias("last_week"),
+        F.min("week_start").over(series).alias("first"),
+        F.lead("week_start").over(series).alias("next"),
+        F.collect_list(F.struct("week_start", "units")).over(recent).alias("recent"),
     )
-    dense = grid.join(weekly, [key, "week_start"], "left")
-    in_range = F.col("week_start") <= F.col("last_week")
+    until = F.coalesce(F.date_sub("next", 7), F.date_add("last_week", 7 * extra_weeks))
+    dense = sold.withColumn("week_start", F.explode(F.sequence("sold_in", until, F.expr("INTERVAL 7 DAYS"))))
+    in_range, empty = F.col("week_start") <= F.col("last_week"), F.col("week_start") > F.col("sold_in")
     return dense.select(
-        key, "week_start", "first", "last_week",
-        F.when(in_range, F.coalesce("units", F.lit(0))).cast("bigint").alias("units"),
-        F.when(in_range, F.coalesce("revenue", F.lit(0.0))).alias("revenue"),
+        key, "week_start", "first", "last_week", "recent",
+        F.when(in_range, F.when(empty, F.lit(0)).otherwise(F.col("units"))).cast("bigint").alias("units"),
+        F.when(in_range, F.when(empty, F.lit(0.0)).otherwise(F.coalesce("revenue", F.lit(0.0)))).alias("revenue"),
     )
 
 
+def weeks_before(first: int, last: int = 1) -> Column:
+    """The weeks with sales, from ``first`` to ``last`` weeks before a row of :func:`dense_weekly_units`."""
+    begin, end = F.date_sub("week_start", 7 * first), F.date_sub("week_start", 7 * last)
+    return F.filter("recent", lambda week: week["week_start"].between(begin, end))
+
+
+def units_before(first: int, last: int = 1) -> Column:
+    """Units sold in :func:`weeks_before`, at most :data:`RECENT_WEEKS` weeks ago."""
+    return F.aggregate(weeks_before(first, last), F.lit(0).cast("bigint"), lambda units, week: units + week["units"])
+
+
 def weekly_product_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Units and revenue per product and week, empty weeks as zero: the forecasting history."""
-    return dense_weekly_units(weekly_lines(spark, folder)).select("product_id", "week_start", "units", "revenue")
+    dense = dense_weekly_units(weekly_sales(weekly_lines(spark, folder)))
+    return dense.select("product_id", "week_start", "units", "revenue")
 
 
 WEEKLY_PRODUCT_SALES_SQL = f"""
@@ -65,24 +82,16 @@ SELECT grid.product_id, grid.week_start, COALESCE(wk.units, 0) AS units, COALESC
 FROM grid LEFT JOIN wk USING (product_id, week_start)"""
 
 
-def moving_average_baseline(dense: DataFrame, weeks: int = 4) -> DataFrame:
-    """Add ``baseline``: mean units of the ``weeks`` weeks before each week, earlier weeks as 0.
-
-    The window is partitioned by product and ordered by week, so a task holds
-    one product's weekly series at a time, never its lines.
-    """
-    w = Window.partitionBy("product_id").orderBy("week_start").rowsBetween(-weeks, -1)
-    return dense.withColumn("baseline", F.coalesce(F.sum("units").over(w), F.lit(0)) / F.lit(float(weeks)))
-
-
-def demand_moving_average_baseline(spark: SparkSession, folder: str) -> DataFrame:
-    """Per product and week after its first: the mean of the previous four weeks' units and the actual units.
+def demand_moving_average_baseline(spark: SparkSession, folder: str, weeks: int = 4) -> DataFrame:
+    """Per product and week after its first: the mean of the previous ``weeks`` weeks' units and the actual units.
 
-    The series runs one week past the data; that future week's actual is null.
+    Weeks before the first count as 0.  The series runs one week past the data;
+    that future week's actual is null.
     """
-    dense = moving_average_baseline(dense_weekly_units(weekly_lines(spark, folder), extra_weeks=1))
+    dense = dense_weekly_units(weekly_sales(weekly_lines(spark, folder)), extra_weeks=1)
+    baseline = units_before(weeks) / F.lit(float(weeks))
     return dense.where(F.col("week_start") > F.col("first")).select(
-        "product_id", "week_start", "baseline", F.col("units").alias("actual")
+        "product_id", "week_start", baseline.alias("baseline"), F.col("units").alias("actual")
     )
 
 

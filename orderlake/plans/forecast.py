@@ -1,7 +1,7 @@
 """Next-week unit forecasts per product and per English category, and backtests
 against the four-week mean.
 
-Features are built with windows over each dense weekly series.  The forecast is
+Features are built from the recent sales that each week of a dense series carries.  The forecast is
 a linear regression, with Spark ML, on the mean of the trailing 13 weeks.  Its
 squared loss aims at the mean, so forecasts add up to what a shop sells; a loss
 that aims at the median forecasts next to nothing for products sold now and then.
@@ -15,35 +15,29 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from orderlake.plans.demand import dense_weekly_units, weekly_lines
+from orderlake.plans.demand import RECENT_WEEKS, dense_weekly_units, units_before, weekly_lines, weekly_sales, weeks_before
 from orderlake.plans.sales import SALES_LINES_CTE, product_categories, table
 from orderlake.plans.sqltext import week
 from orderlake.session import cut_lineage
 
-ACTIVE_WEEKS = 13
+ACTIVE_WEEKS = RECENT_WEEKS
 FEATURES = ["lag1", "lag2", "lag3", "lag4", "mean4", "mean13", "sold13", "age", "week_of_year", "month"]
 
 
-def weekly_features(lines: DataFrame, key: str = "product_id") -> DataFrame:
-    """Per product, or other ``key``, and week (one week past the data included): features known before that week.
+def weekly_features(weekly: DataFrame, key: str = "product_id") -> DataFrame:
+    """From :func:`weekly_sales`, per product, or other ``key``, and week (one week past the data included): features known before that week.
 
     ``units`` is the week's actual units (null for the future week);
     ``active`` is true when the product sold in the 13 weeks before.
     """
-    dense = dense_weekly_units(lines, extra_weeks=1, key=key)
-    w = Window.partitionBy(key).orderBy("week_start")
-
-    def trailing(n: int, col):
-        return F.coalesce(F.sum(col).over(w.rowsBetween(-n, -1)), F.lit(0))
-
+    dense = dense_weekly_units(weekly, extra_weeks=1, key=key)
     feats = dense.select(
         key, "week_start", "units", "last_week",
-        *[F.coalesce(F.lag("units", i).over(w), F.lit(0)).cast("double").alias(f"lag{i}") for i in (1, 2, 3, 4)],
-        (trailing(4, "units") / F.lit(4.0)).alias("mean4"),
-        (trailing(ACTIVE_WEEKS, "units") / F.lit(float(ACTIVE_WEEKS))).alias("mean13"),
-        trailing(ACTIVE_WEEKS, (F.col("units") > 0).cast("int")).cast("double").alias("sold13"),
+        *[units_before(i, i).cast("double").alias(f"lag{i}") for i in (1, 2, 3, 4)],
+        (units_before(4) / F.lit(4.0)).alias("mean4"),
+        (units_before(ACTIVE_WEEKS) / F.lit(float(ACTIVE_WEEKS))).alias("mean13"),
+        F.size(weeks_before(ACTIVE_WEEKS)).cast("double").alias("sold13"),
         (F.datediff("week_start", "first") / F.lit(7.0)).alias("age"),
         F.weekofyear("week_start").cast("double").alias("week_of_year"),
         F.month("week_start").cast("double").alias("month"),
@@ -55,10 +49,16 @@ def _assemble(df: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=["mean13"], outputCol="features").transform(df)
 
 
+def training_rows(feats: DataFrame) -> DataFrame:
+    """Weeks of active products with what the model learns from; equal ones of a week are one row with their number, ``times``."""
+    known = feats.where(F.col("active") & F.col("units").isNotNull())
+    return known.groupBy("week_start", "mean13", "units").agg(F.count(F.lit(1)).alias("times"))
+
+
 def fit_and_forecast(train: DataFrame, score: DataFrame) -> DataFrame:
-    """Train on ``train`` rows (features and ``units``) and forecast ``score`` rows (>= 0)."""
-    labelled = _assemble(train.where(F.col("units").isNotNull())).withColumn("label", F.col("units").cast("double"))
-    model = LinearRegression(featuresCol="features", labelCol="label", solver="normal").fit(labelled)
+    """Train on :func:`training_rows` and forecast ``score`` rows (>= 0)."""
+    labelled = _assemble(train).withColumn("label", F.col("units").cast("double"))
+    model = LinearRegression(featuresCol="features", labelCol="label", weightCol="times", solver="normal").fit(labelled)
     scored = model.transform(_assemble(score))
     return scored.withColumn("forecast_units", F.greatest(F.col("prediction"), F.lit(0.0))).drop("features", "prediction")
 
@@ -71,9 +71,9 @@ def last_weeks(lines: DataFrame, n: int) -> list[date]:
 
 def next_week_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast units in the week after the data ends for every product sold in the last 13 weeks."""
-    feats = cut_lineage(weekly_features(weekly_lines(spark, folder)).where(F.col("active")))
-    target = F.col("week_start") > F.col("last_week")
-    out = fit_and_forecast(feats.where(~target), feats.where(target))
+    feats = weekly_features(cut_lineage(weekly_sales(weekly_lines(spark, folder))))
+    coming = feats.where(F.col("active") & (F.col("week_start") > F.col("last_week")))
+    out = fit_and_forecast(training_rows(feats), coming)
     return out.select("product_id", "week_start", "forecast_units")
 
 
@@ -83,11 +83,14 @@ def forecast_backtest(spark: SparkSession, folder: str, test_weeks: int = 4) ->
     Each test week's model is trained only on earlier weeks and scores the
     products that sold in the 13 weeks before it.
     """
-    feats = weekly_features(weekly_lines(spark, folder)).where(F.col("active") & F.col("units").isNotNull())
-    feats = cut_lineage(feats)
+    weekly = cut_lineage(weekly_sales(weekly_lines(spark, folder)))
+    feats, weeks = weekly_features(weekly), last_weeks(weekly, test_weeks)
+    history = cut_lineage(training_rows(feats))
+    tested = feats.where(F.col("active") & F.col("week_start").isin(weeks))
+    tested = cut_lineage(tested.select("week_start", "units", "mean4", "mean13"))
     results = []
-    for week in last_weeks(weekly_lines(spark, folder), test_weeks):
-        scored = fit_and_forecast(feats.where(F.col("week_start") < F.lit(week)), feats.where(F.col("week_start") == F.lit(week)))
+    for week in weeks:
+        scored = fit_and_forecast(history.where(F.col("week_start") < F.lit(week)), tested.where(F.col("week_start") == F.lit(week)))
         results.append(
             scored.agg(
                 F.lit(week).alias("week_start"),
@@ -115,10 +118,11 @@ def weekly_category_forecast(spark: SparkSession, folder: str, test_weeks: int =
     weeks = last_weeks(lines, test_weeks)
     # within a struct, a null category is a group like any other
     filed = lines.join(categories, "product_id", "left").withColumn("category", F.struct("english_category_name"))
-    feats = cut_lineage(weekly_features(filed, "category").where("active"))
+    feats = cut_lineage(weekly_features(weekly_sales(filed, "category"), "category").where("active"))
+    history = cut_lineage(training_rows(feats))
     out = feats.withColumn("forecast_units", F.lit(0.0)).where("false")
     for week in [*weeks, *[last + timedelta(days=7) for last in weeks[-1:]]]:
-        scored = fit_and_forecast(feats.where(F.col("week_start") < F.lit(week)), feats.where(F.col("week_start") == F.lit(week)))
+        scored = fit_and_forecast(history.where(F.col("week_start") < F.lit(week)), feats.where(F.col("week_start") == F.lit(week)))
         out = out.unionByName(scored)
     return out.select(
         "category.english_category_name", "week_start", F.col("units").alias("actual_units"),
@@ -129,7 +133,7 @@ def weekly_category_forecast(spark: SparkSession, folder: str, test_weeks: int =
 def weekly_product_features(spark: SparkSession, folder: str) -> DataFrame:
     """The modelling table behind the forecasts: per product and week (through the
     week after the data), the week's units and the features known before it."""
-    feats = weekly_features(weekly_lines(spark, folder))
+    feats = weekly_features(weekly_sales(weekly_lines(spark, folder)))
     return feats.select("product_id", "week_start", "units", *FEATURES, "active")
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake.operators.joins import lookup_join
-from orderlake.plans import audits, build_steps, category_reports, customer_reports, demand, seller_reports
+from orderlake.plans import audits, build_steps, category_reports, customer_reports, demand, forecast, seller_reports
 from tests.oracle import assert_frames_equal
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
@@ -92,3 +92,17 @@ def test_partitioned_write_without_adaptive_execution(spark, scratch):
     with conf(spark, **{"spark.sql.adaptive.enabled": "false"}):
         path = write_partitioned(df, f"{scratch}/t", ["k"])
     assert spark.read.parquet(path).count() == 1000
+
+
+@pytest.mark.parametrize("query", [demand.weekly_product_sales, demand.demand_moving_average_baseline, forecast.weekly_product_features, forecast.next_week_forecast], ids=lambda q: q.__name__)
+def test_empty_weeks_are_neither_shuffled_nor_sorted(spark, sf_small, query):
+    plan = query(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    after = plan.partition("Generate")[0]
+    assert after != plan and "Exchange" not in after and "Sort" not in after
+
+
+def test_equal_training_rows_are_one(spark):
+    # made-up sales: a thousand products sell one unit in the same two weeks
+    weekly = spark.range(1000).selectExpr("id AS product_id", "explode(array(date'2024-01-01', date'2024-01-15')) AS week_start", "1L AS units", "1D AS revenue")
+    rows = forecast.training_rows(forecast.weekly_features(weekly)).orderBy("week_start").collect()
+    assert [(str(r.week_start), r.units, r.times) for r in rows] == [("2024-01-08", 0, 1000), ("2024-01-15", 1, 1000)]
