@@ -30,7 +30,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     keyed = docs.withColumn("row_id", row)
     groups = simhash_dedup.near_duplicates(keyed, id_col="row_id", shingle_words=4, max_distance=4)
     kept = groups.where("row_id = component_id").select("row_id").distinct()
-    return keyed.join(kept, "row_id").dropDuplicates(["row_id"]).select(docs.columns)
+    return keyed.join(kept.hint("merge"), "row_id").dropDuplicates(["row_id"]).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -98,7 +98,8 @@ def contaminated_words(
         spots = spots.union(found.select(*keys, "start", F.lit(size).alias("length")))
 
     spots = spots.groupBy(*keys).agg(F.collect_set(F.struct("start", "length")).alias("spots"))
-    held = texts.join(spots, keys).dropDuplicates(keys).select(*keys, words_of(F.col("text")).alias("words"), "spots")
+    # spots and shared passages grow with the documents; the hints keep them from being broadcast through the driver
+    held = texts.join(spots.hint("merge"), keys).dropDuplicates(keys).select(*keys, words_of(F.col("text")).alias("words"), "spots")
     tried = held.select(*keys, "words", F.explode("spots").alias("spot"))
     tried = tried.select(*keys, "spot.*", content(F.col("spot.start"), F.col("spot.length")).alias("passage"))
     found = tried.join(_small(passages), ["length", "passage"])
@@ -109,7 +110,7 @@ def contaminated_words(
     )
     kept = [c for c in docs.columns if c not in ("n_words", "hit_words", "hit_items")]
     counted = keyed.select(*kept, *keys, F.size(words_of(F.col(text_col))).alias("n_words"))
-    return counted.join(shared, keys, "left").select(
+    return counted.join(shared.hint("merge"), keys, "left").select(
         *kept,
         "n_words",
         F.coalesce("hit_words", F.array().cast("array<int>")).alias("hit_words"),

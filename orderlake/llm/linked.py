@@ -34,7 +34,8 @@ def components(links: DataFrame, left: str, right: str) -> DataFrame:
     either way or join an item to itself.  Rounds of two joins hang every item
     below smaller neighbours until only stars are left; their number grows with
     the logarithm of the longest chain.  Each round is written to the shared
-    checkpoint folder, so a lost executor costs one round at most.
+    checkpoint folder, so a lost executor costs one round at most.  The joins are
+    shuffled, since links grow with the input and a broadcast passes through the driver.
     """
     edges = links.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
     edges = cut_lineage(edges.where("high <> low").distinct())
@@ -43,11 +44,11 @@ def components(links: DataFrame, left: str, right: str) -> DataFrame:
         # every item's larger neighbours move to the smallest item around it
         both = edges.union(edges.select("low", "high")).toDF("node", "other")
         least = both.groupBy("node").agg(F.least("node", F.min("other")).alias("least"))
-        large = both.where("other > node").join(least, "node").select(F.col("other").alias("high"), F.col("least").alias("low"))
+        large = both.where("other > node").join(least.hint("merge"), "node").select(F.col("other").alias("high"), F.col("least").alias("low"))
         large = large.where("high <> low").distinct()
         # then its smaller ones, and the item itself
         least = large.groupBy("high").agg(F.min("low").alias("least"))
-        small = large.join(least, "high").select(F.col("low").alias("high"), F.col("least").alias("low"))
+        small = large.join(least.hint("merge"), "high").select(F.col("low").alias("high"), F.col("least").alias("low"))
         edges = cut_lineage(small.where("high <> low").union(least.select("high", "least")).distinct())
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
         if state == seen:

@@ -167,9 +167,9 @@ def learn_quality(
     texts = docs.select(id_col, F.col(text_col).alias("text"))
     if learn_from is not None:
         known, texts = known.where(learn_from), texts.where(learn_from)
-    # features are far smaller than texts, so they come before the join
+    # features are far smaller than texts, so they come before the join; labels can be too many to broadcast
     featured = add_from_text(texts, "text", "features", "array<double>", _features).select(id_col, "features")
-    rows = featured.join(known, id_col).select("features", (F.col("label") >= 1).alias("good"))
+    rows = featured.join(known.hint("merge"), id_col).select("features", (F.col("label") >= 1).alias("good"))
     return fit_preferences(cut_lineage(rows))
 
 

@@ -112,8 +112,10 @@ def near_duplicates(
     links = cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(
         lambda batches: _links(batches, max_distance), "a long, b long"
     )
-    groups = distinct.join(components(links, "a", "b").withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    # all of these grow with the documents; the hints keep them from being broadcast through the driver
+    linked = components(links, "a", "b").withColumnRenamed("node", "fingerprint")
+    groups = distinct.join(linked.hint("merge"), "fingerprint", "left")
     groups = groups.select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
     least = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = groups.join(least, "component").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
+    named = groups.join(least.hint("merge"), "component").select("fingerprint", "component_id")
+    return prints.join(named.hint("merge"), "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
