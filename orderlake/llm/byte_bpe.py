@@ -35,6 +35,8 @@ EMPTY = np.uint64(np.iinfo(np.uint64).max)
 #: Longer pieces are merged one by one with a heap, as a row of n ids takes up to n rounds.
 LONGEST_ROW = 2048
 MATRIX_CELLS = 1 << 21
+#: Decoded texts that a worker holds at a time.
+DECODED_ROWS = 250
 #: White space that is not a lone sign between two words.
 GLUED = re.compile(r"\s\s|^\s|\s\Z")
 
@@ -88,10 +90,10 @@ def decode_ids(ids: bytes, vocabulary: bytes) -> bytes:
     return b"".join(map(token_bytes(vocabulary).__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-class BytePairCoder:
-    """Encodes texts with the ranks of a vocabulary file."""
+class PairMerger:
+    """Encodes single pieces with the ranks of a vocabulary file."""
 
-    def __init__(self, vocabulary: bytes, pattern: str = SPLIT_PATTERN):
+    def __init__(self, vocabulary: bytes):
         self.ranks = {token: rank for rank, token in token_bytes(vocabulary).items()}
         self.pairs = {
             (self.ranks[token[:i]], self.ranks[token[i:]]): rank
@@ -101,22 +103,8 @@ class BytePairCoder:
         }
         self.table = PairTable(self.pairs)
         self.byte_ids = np.array([self.ranks[bytes([i])] for i in range(256)], np.int32)
-        self.pattern = regex.compile(pattern)
-        self.pieces = PieceCache(self._encode_pieces, 250_000)
-        self.words = PieceCache(self._encode_words, 400_000)
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        return self.words.encode_many([self._split(text) for text in texts])
-
-    def _split(self, text: str) -> list[str]:
-        """Cut before single spaces between words, where no match of the pattern can reach across."""
-        first, *rest = re.split(r"(?<=\S) (?=\S)", text) if GLUED.search(text) else text.split(" ")
-        return [first, *[" " + word for word in rest]]
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        return self.pieces.encode_many([self.pattern.findall(word) for word in words])
-
-    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
         raw = [piece.encode() for piece in pieces]
         out = [b""] * len(raw)
         by_length: dict[int, list[int]] = {}
@@ -188,8 +176,31 @@ class BytePairCoder:
 
 
 @functools.lru_cache(maxsize=2)
-def _coder(vocabulary: bytes, pattern: str) -> BytePairCoder:
-    return BytePairCoder(vocabulary, pattern)
+def _merger(vocabulary: bytes) -> PairMerger:
+    return PairMerger(vocabulary)
+
+
+class BytePairCoder:
+    """Encodes texts with the ranks of a vocabulary file.
+
+    Coders of one process share the vocabulary's tables.  The words that a
+    coder has seen are its own, and nothing refers back to it, so that their
+    memory is free as soon as the coder is.
+    """
+
+    def __init__(self, vocabulary: bytes, pattern: str = SPLIT_PATTERN):
+        merger, find = _merger(vocabulary), regex.compile(pattern).findall
+        self.ranks = merger.ranks
+        pieces = PieceCache(merger.encode_pieces, 100_000)
+        self.words = PieceCache(lambda words: pieces.encode_many([find(word) for word in words]), 200_000)
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        return self.words.encode_many([self._split(text) for text in texts])
+
+    def _split(self, text: str) -> list[str]:
+        """Cut before single spaces between words, where no match of the pattern can reach across."""
+        first, *rest = re.split(r"(?<=\S) (?=\S)", text) if GLUED.search(text) else text.split(" ")
+        return [first, *[" " + word for word in rest]]
 
 
 def read_vocabulary(path: str) -> bytes:
@@ -210,7 +221,7 @@ def encode_column(
     shared = df.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_path))
 
     def encoder() -> Callable[[list[bytes]], pa.Array]:
-        coder = _coder(shared.value, pattern)
+        coder = BytePairCoder(shared.value, pattern)  # for one task: a worker that goes on to decode keeps no words
         return lambda texts: pa.array(coder.encode([text.decode() for text in texts]), pa.binary())
 
     return add_from_text(df, text_col, ids_col, "binary", encoder)
@@ -223,6 +234,8 @@ def decode_column(df: DataFrame, vocabulary_path: str, ids_col: str = "token_ids
     @arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for ids in batches:
-            yield pa.array([decode_ids(x.as_py() or b"", shared.value) for x in ids], pa.binary())
+            for start in range(0, len(ids), DECODED_ROWS):
+                part = ids.slice(start, DECODED_ROWS)
+                yield pa.array([decode_ids(x.as_py() or b"", shared.value) for x in part], pa.binary())
 
     return df.withColumn(bytes_col, decode(F.col(ids_col)))

@@ -32,7 +32,8 @@ def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every text with the multilingual byte-level vocabulary, decode it again and give digests of both."""
     vocabulary = os.path.join(TOKENIZER_DIR, "byte_bpe_multi_50k.tiktoken")
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    coded = byte_bpe.encode_column(docs, vocabulary).drop("text")
+    # In the texts' place, as a column that stays would go to Python and back beside the texts to encode.
+    coded = byte_bpe.encode_column(docs, vocabulary, ids_col="text").withColumnRenamed("text", "token_ids")
     decoded = byte_bpe.decode_column(coded, vocabulary)
     return decoded.select(
         "doc_id",

@@ -1,5 +1,6 @@
 import os
 import random
+import weakref
 
 import numpy as np
 import pytest
@@ -32,6 +33,22 @@ def test_byte_pairs_match_the_library():
         assert byte_bpe.decode_ids(ids, vocabulary) == text.encode()
 
 
+def test_a_coder_leaves_no_words_behind():
+    coder = byte_bpe.BytePairCoder(byte_bpe.read_vocabulary(f"{FOLDER}/byte_bpe_50k.tiktoken"))
+    coder.encode(["some words"])
+    words = weakref.ref(coder.words)
+    del coder
+    assert words() is None
+
+
+def test_decoding_keeps_the_order_of_many_rows(spark):
+    path = f"{FOLDER}/byte_bpe_50k.tiktoken"
+    docs = spark.range(2 * byte_bpe.DECODED_ROWS + 1).coalesce(1).selectExpr("id", "concat('row ', id) AS text")
+    rows = byte_bpe.decode_column(byte_bpe.encode_column(docs, path), path).collect()
+    assert len(rows) == 2 * byte_bpe.DECODED_ROWS + 1
+    assert all(bytes(r.decoded).decode() == r.text == f"row {r.id}" for r in rows)
+
+
 def test_byte_pair_columns_keep_rows(spark):
     docs = documents(spark, ["two words", None, ""]).withColumn("token_ids", F.lit("replaced"))
     path = f"{FOLDER}/byte_bpe_50k.tiktoken"
