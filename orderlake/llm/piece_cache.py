@@ -26,7 +26,16 @@ class PieceCache:
 
     def encode_many(self, texts: list[list]) -> list[bytes]:
         """The joined encoding of every list of pieces."""
-        missing = list(set().union(*texts).difference(self._known)) if texts else []
+        table = self._table(set().union(*texts))
+        return [b"".join(map(table.__getitem__, pieces)) for pieces in texts]
+
+    def encode_each(self, pieces: list) -> list[bytes]:
+        """The encoding of every piece."""
+        return list(map(self._table(set(pieces)).__getitem__, pieces))
+
+    def _table(self, pieces: set) -> dict[Hashable, bytes]:
+        """Encodings of these pieces, and maybe of others."""
+        missing = list(pieces.difference(self._known))
         table = self._known
         if missing:
             fresh = dict(zip(missing, self._encode(missing)))
@@ -37,7 +46,7 @@ class PieceCache:
                 if self._overflow > 4 * self._max:
                     self._known, self._overflow = {}, 0
                 table = _Layered(table, fresh)
-        return [b"".join(map(table.__getitem__, pieces)) for pieces in texts]
+        return table
 
 
 class _Layered(dict):

@@ -15,12 +15,13 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 import string
-import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,6 +35,9 @@ LAYOUTS = [(60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8),
 BLOCK_IDS = 1 << 16
 #: ASCII marks, but for the apostrophe, which begins contractions.
 CLOSING = string.punctuation.replace("'", "")
+#: Without scripts, and the letter İ, of which a model may split a letter into a letter and an accent.
+LETTERS_AND_MARKS = rf"^(?P<letters>[^\PL\x{{130}}\x{{900}}-\x{{FFF}}\x{{FB1D}}-\x{{FB4F}}]+)(?P<marks>[{re.escape(CLOSING)}]*)$"
+NOTHING = pa.scalar(b"", pa.large_binary())
 
 
 def pack_ids(ids: np.ndarray) -> np.ndarray:
@@ -100,66 +104,60 @@ def unpack_blocks(packed: bytes, offsets: list[int], n: int) -> np.ndarray:
 
 
 class WordEncoder:
-    """Encodes texts with a ``tokenizers`` model whose words never reach across white space.
+    """Encodes texts with a lower-case ``tokenizers`` model whose words never reach across white space.
 
-    The library sees each distinct word once; a lone mark that no word contains
-    separates the words of one call.
+    The library sees each distinct word about once.  Words of letters go to it
+    many at a time, if the model marks the last id of a word.
     """
 
-    MARK = "※"
-
     def __init__(self, model: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.mark = self._ids([self.MARK])[0]
-        self.folded = PieceCache(self._encode_folded, 400_000)
-        self.words = PieceCache(self._encode_words, 600_000)
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self.tokenizer.get_vocab() if suffix else {}
+        self.closes_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.closes_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        self.pieces = PieceCache(self._encode_pieces, 900_000)
 
     def encode(self, texts: Iterable[bytes]) -> list[bytes]:
         """Ids of each UTF-8 text as little-endian unsigned 32-bit integers.
 
-        Texts are cut at ASCII white space only, which every model takes as such.
+        Texts are cut at ASCII white space only, which every model takes as such,
+        and closing marks are cut off letters, so that more words share an entry.
         """
-        return self.words.encode_many([text.split() for text in texts])
+        words = pc.ascii_split_whitespace(pa.array(texts, pa.large_binary()).cast(pa.large_string()))
+        coded = self._each_distinct(words.values, self._encode_words)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, coded), NOTHING).to_pylist()
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        return self.folded.encode_many([self._fold(word.decode()) for word in words])
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        letters, marks = pc.extract_regex(words, LETTERS_AND_MARKS).flatten()  # both null for other words
+        # Accents that could join a capital are no letters, so lower-casing first changes no id.
+        first = pc.coalesce(pc.ascii_lower(letters), words)
+        parts = [self._each_distinct(part, self._known) for part in (first, pc.fill_null(marks, ""))]
+        return pc.binary_join_element_wise(*parts, NOTHING)
 
-    @staticmethod
-    def _fold(word: str) -> list[str]:
-        """Lower-case letters apart from closing marks, so that more words share an entry.
+    def _known(self, pieces: pa.Array) -> pa.Array:
+        return pa.array(self.pieces.encode_each(pieces.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
 
-        Only words for which the model does the same are folded; others stay whole.
-        """
-        core = word.rstrip(CLOSING)
-        low = core.lower()
-        if low.isalpha() and core.isalpha() and "Σ" not in core and unicodedata.is_normalized("NFC", core + low):
-            return [low, word[len(core) :]] if len(core) < len(word) else [low]
-        return [word]
+    @staticmethod
+    def _each_distinct(values: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        found = values.dictionary_encode()
+        return encode(found.dictionary).take(found.indices)
 
-    def _encode_folded(self, words: list[str]) -> list[bytes]:
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
         out: dict[str, bytes] = {}
-        plain = [word for word in words if self.MARK not in word and word]
+        plain = [piece for piece in pieces if piece.isalpha()] if self.closes_word.any() else []
         groups = [plain[k : k + 200] for k in range(0, len(plain), 200)]
-        for group, ids in zip(groups, self._ids([f" {self.MARK} ".join(group) for group in groups])):
-            out |= self._between_marks(group, ids)
-        rest = [word for word in words if word not in out]
+        for group, ids in zip(groups, self._ids([" ".join(group) for group in groups])):
+            ends = 4 * np.flatnonzero(self.closes_word[np.frombuffer(ids, "<u4")]) + 4
+            if len(ends) == len(group):  # else the model splits a word that looks whole
+                out |= {piece: ids[a:b] for piece, a, b in zip(group, [0, *ends.tolist()], ends.tolist())}
+        rest = [piece for piece in pieces if piece not in out]
         out |= zip(rest, self._ids(rest))
-        return [out[word] for word in words]
-
-    def _between_marks(self, group: list[str], ids: bytes) -> dict[str, bytes]:
-        values = np.frombuffer(ids, "<u4")
-        mark = np.frombuffer(self.mark, "<u4")
-        hits = np.flatnonzero(values == mark[0])
-        for k in range(1, len(mark)):
-            hits = hits[(hits + k < len(values)) & (values[np.minimum(hits + k, len(values) - 1)] == mark[k])]
-        if len(hits) != len(group) - 1:
-            return {}
-        begins, ends = [0, *(hits + len(mark)).tolist()], [*hits.tolist(), len(values)]
-        return {word: ids[4 * a : 4 * b] for word, a, b in zip(group, begins, ends)}
+        return [out[piece] for piece in pieces]
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False) if texts else []

@@ -84,8 +84,29 @@ def test_token_table_matches_the_library(spark, scratch):
     assert token_files.read_token_table(spark, empty).count() == 0
 
 
+def test_the_library_sees_each_word_once_and_nothing_else(monkeypatch):
+    with open(f"{FOLDER}/word_bpe_49k.json", encoding="utf-8") as file:
+        encoder = token_files.WordEncoder(file.read())
+    seen, ids = [], encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda texts: seen.extend(" ".join(texts).split()) or ids(texts))
+    for _ in range(2):
+        encoder.encode([b"Some words, SOME (more) words.", b"words"])
+    assert sorted(seen) == ["(more)", ",", ".", "some", "words"]
+
+
+def test_letters_before_marks_match_the_library():
+    with open(f"{FOLDER}/word_bpe_49k.json", encoding="utf-8") as file:
+        encoder = token_files.WordEncoder(file.read())
+    letters = [chr(code) for code in range(1, 0x20000) if chr(code).isalpha()]
+    texts = [f"T{letter}. {letter}J, {letter}" for letter in letters]
+    expected = encoder.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    for letter, ids, whole in zip(letters, encoder.encode([text.encode() for text in texts]), expected, strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == whole.ids, hex(ord(letter))
+
+
 def test_a_full_cache_gives_the_same_encodings():
     calls = []
     cache = PieceCache(lambda pieces: calls.extend(pieces) or [p.encode() for p in pieces], max_entries=3)
     for _ in range(6):
         assert cache.encode_many([["a", "b"], ["c", "d", "a"], []]) == [b"ab", b"cda", b""]
+        assert cache.encode_each(["d", "a", "d"]) == [b"d", b"a", b"d"]
